@@ -154,16 +154,23 @@ def hot_account_detection(spark: SparkSession, tables_dir: str, min_share: float
 
 
 def source_column_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact non-NULL count and estimated distinct values of every column, in one pass."""
+    """Exact non-NULL count and estimated distinct values of every column, in one pass.
+
+    Each row is unpivoted into (column, 64-bit hash of the value) pairs and
+    aggregated per column: one small HyperLogLog per column and task, combined
+    map-side.  Hashing keeps text exact and gives every NaN the same value.
+    """
     src = read_table(spark, tables_dir, "load_source")
-    aggs = []
-    for c in src.columns:
-        aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.approx_count_distinct(F.col(c), rsd).alias(f"ad_{c}")]
-    wide = src.agg(*aggs)
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("non_nulls"), F.col(f"ad_{c}").cast("double").alias("approx_distinct")) for c in src.columns]
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+            for c in src.columns
+        ]
+    )
+    long = src.select(F.explode(pairs).alias("p")).select("p.column_name", "p.h")
+    return long.groupBy("column_name").agg(
+        F.count("h").alias("non_nulls"), F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct")
     )
-    return wide.select(F.explode(rows).alias("r")).select("r.column_name", "r.non_nulls", "r.approx_distinct")
 
 
 # The step query of the Spark-table source example.

@@ -3,7 +3,8 @@
 Work folders live under the shared folder the cluster names in
 ``spark.checkpoint.dir``; every executor and the driver can reach it, so a
 lost executor never takes staged data with it.  Nothing here falls back to a
-machine-local temporary folder on a cluster.
+machine-local temporary folder on a cluster; a ``local[*]`` session without
+the setting gets a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by every task.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tideload-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor "
