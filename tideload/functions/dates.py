@@ -38,3 +38,21 @@ def spark_date_pattern(pattern: str) -> str:
 def date_literal(value: str, pattern: str) -> Column:
     """A DATE literal parsed from ``value`` with a database-style ``pattern``."""
     return F.to_date(F.lit(value), spark_date_pattern(pattern))
+
+
+# Database pattern tokens and the Python strptime directives they become.
+STRPTIME_TOKENS = {"YYYY": "%Y", "MON": "%b", "MM": "%m", "DD": "%d"}
+
+
+def parse_date_text(value: str, pattern: str):
+    """Parse a date value on the driver, for binding it as a statement parameter."""
+    import datetime as dt
+
+    spark_date_pattern(pattern)
+    out, pos = [], 0
+    while pos < len(pattern):
+        m = _TOKEN.match(pattern, pos)
+        tok = m.group(0)
+        out.append(STRPTIME_TOKENS.get(tok, tok.replace("%", "%%")))
+        pos = m.end()
+    return dt.datetime.strptime(value, "".join(out)).date()

@@ -62,6 +62,7 @@ class Profile:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     database_name: str | None = None
+    family_override: str | None = None
 
     @property
     def is_lake(self) -> bool:
@@ -69,7 +70,8 @@ class Profile:
 
     @property
     def family(self) -> str:
-        return family_of(self.driver_class)
+        """The write family; a profile may state it when its driver class does not reveal it."""
+        return self.family_override or family_of(self.driver_class)
 
     @property
     def default_mode(self) -> str:

@@ -56,6 +56,9 @@ class LakeTarget:
     def append(self, table: str, rows: DataFrame) -> None:
         self.lake.append(table, rows)
 
+    def prepare_slice(self, table: str, fields, parameters):
+        return slice_predicate(fields, parameters, self.schema(table))
+
     def replace_slice(self, table: str, predicate, rows: DataFrame) -> None:
         if not self.lake.exists(table):
             self.lake.create(table, rows)
@@ -153,7 +156,9 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
     table = step.target_table and target_profile.write_table(step.target_table)
     predicate = None
     if mode == "replace_slice":
-        predicate = slice_predicate(step.fields, step.parameters, target.schema(table) if table else None)
+        if not table:
+            raise StepError(f"step {i} has no target table")
+        predicate = target.prepare_slice(table, step.fields, step.parameters)
     keys = _key_fields(step)
     if mode == "upsert" and not keys:
         raise StepError("an upsert needs at least one key field")
