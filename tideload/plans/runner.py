@@ -22,6 +22,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tideload.files import remove_own
 from tideload.functions import logtext as L
 from tideload.operators.mapping import map_columns
 from tideload.operators.merge import latest_per_key, upsert
@@ -196,6 +197,7 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
                 target.replace_slice(table, predicate, staged)
             else:
                 target.upsert(table, _winners(target, table, staged, keys, step.order_by), keys)
+        remove_own(ctx.spark, staged_path)
     for k, statement in enumerate(step.post_queries):
         log.event(L.POST_QUERY.format(k=k))
         target.execute(statement)
