@@ -93,3 +93,22 @@ def test_json_to_table_keeps_exact_digits_and_escapes(spark, tmp_path):
     assert set(out) == {1, 4}
     assert out[1].process_id == "1234567890123456789" and out[1].source0 == out[1].target0 == "café"
     assert out[4].process_id == ""
+
+
+def test_dependency_levels_on_a_chain_with_a_cycle(spark):
+    from tideload.reports.lineage import dependency_levels
+
+    targets = spark.createDataFrame([(t,) for t in "abcdxy"], "table_name string")
+    # b reads a, c reads b and a, d reads c; x and y read each other.
+    edges = spark.createDataFrame(
+        [("b", "a"), ("c", "b"), ("c", "a"), ("d", "c"), ("x", "y"), ("y", "x")], "table_name string, depends_on string"
+    )
+    got = {r.table_name: r.level for r in dependency_levels(targets, edges).collect()}
+    assert got == {"a": 0, "b": 1, "c": 2, "d": 3, "x": None, "y": None}
+
+
+def test_table_dependency_closure_runs_on_messages(spark):
+    from tideload.reports.lineage import table_dependency_closure
+
+    out = table_dependency_closure(spark, data_dir("sf0.01")).collect()
+    assert out and all(r.level is None or r.level >= 0 for r in out)
