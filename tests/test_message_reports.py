@@ -112,3 +112,14 @@ def test_table_dependency_closure_runs_on_messages(spark):
 
     out = table_dependency_closure(spark, data_dir("sf0.01")).collect()
     assert out and all(r.level is None or r.level >= 0 for r in out)
+
+
+def test_binned_auc_against_pairwise_count(spark):
+    from tideload.reports.classifier import binned_auc
+
+    pts = [(0.1, 0.0), (0.35, 1.0), (0.4, 0.0), (0.8, 1.0), (0.65, 1.0), (0.2, 0.0), (0.9, 0.0)]
+    pos = [p for p, y in pts if y == 1.0]
+    neg = [p for p, y in pts if y == 0.0]
+    exact = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
+    got = binned_auc(spark.createDataFrame(pts, "p double, label double"))
+    assert abs(got - exact) < 1e-9

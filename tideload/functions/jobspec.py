@@ -72,22 +72,45 @@ def step_is_valid(job: Column, step: Column) -> Column:
     return F.coalesce(_profile_ok(src) & _profile_ok(tgt), F.lit(False))
 
 
+def _numbers_where(job: Column, pattern: str, keep) -> Column:
+    """Leading step numbers of keys matching ``pattern`` whose value passes ``keep``."""
+    picked = F.filter(F.map_entries(job), lambda e: e["key"].rlike(pattern) & keep(e["value"]))
+    return F.transform(picked, lambda e: F.substring_index(e["key"], "-", 1).cast("int"))
+
+
+def _first_missing(numbers: Column) -> Column:
+    """Smallest n >= 0 that ``numbers`` does not contain."""
+    return F.array_min(F.filter(F.sequence(F.lit(0), F.size(numbers)), lambda n: ~F.array_contains(numbers, n)))
+
+
 def step_count(job: Column) -> Column:
-    """Number of valid steps: the first step number whose profiles are not usable."""
-    candidates = F.sequence(F.lit(0), F.size(job))
-    return F.array_min(F.filter(candidates, lambda n: ~step_is_valid(job, n)))
+    """Number of valid steps: the first step number whose profiles are not usable.
+
+    One pass over the entries collects the step numbers with a usable source
+    and with a usable target; the count is the first number missing from both.
+    """
+    def ok(v):
+        return F.coalesce(_profile_ok(v), F.lit(False))
+
+    sources = _numbers_where(job, r"^[0-9]+-source$", ok)
+    targets = _numbers_where(job, r"^[0-9]+-target$", ok)
+    return _first_missing(F.array_intersect(sources, targets))
 
 
 def _list_until_empty(job: Column, step: Column, infix: str) -> Column:
     """``N-<infix>-K`` values for K = 0, 1, ... up to the first missing or empty one."""
-    def key(k: Column) -> Column:
-        return F.concat(step.cast("string"), F.lit(f"-{infix}-"), k.cast("string"))
-
-    candidates = F.sequence(F.lit(0), F.size(job))
-    end = F.array_min(F.filter(candidates, lambda k: F.coalesce(_get(job, key(k)), F.lit("")) == ""))
-    return F.when(
-        end > 0, F.transform(F.sequence(F.lit(0), end - 1), lambda k: _get(job, key(k)))
-    ).otherwise(F.array().cast("array<string>"))
+    prefix = F.concat(step.cast("string"), F.lit(f"-{infix}-"))
+    entries = F.filter(
+        F.map_entries(job),
+        lambda e: e["key"].startswith(prefix) & e["key"].rlike(f"^[0-9]+-{infix}-[0-9]+$"),
+    )
+    numbered = F.transform(
+        entries, lambda e: F.struct(F.substring_index(e["key"], "-", -1).cast("int").alias("k"), e["value"].alias("v"))
+    )
+    present = F.transform(F.filter(numbered, lambda x: F.coalesce(x["v"], F.lit("")) != ""), lambda x: x["k"])
+    end = _first_missing(present)
+    kept = F.array_sort(F.filter(numbered, lambda x: x["k"] < end))
+    return F.transform(kept, lambda x: x["v"])
 
 
 def step_fields(job: Column, step: Column) -> Column:

@@ -4,7 +4,7 @@ Runs come from the process log (:func:`tideload.reports.runs.runs`).  A run
 belongs to the latest job message with its process id received at or before
 the run started — an as-of join, done with the skew-safe running max so a
 reused process id does not gather in one task.  Features describe the job:
-its name, source and target profiles, write mode, step count, hooks, field
+its name, source and target profiles, target table, write mode, step count, hooks, field
 count and whether it decodes at all.  A logistic regression learns the
 failure outcome of finished runs; every job message is scored.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from tideload.operators.skew import running_max
 from tideload.reports.messages import MESSAGE_KEY, distinct_messages, job_name
 from tideload.reports.runs import runs
 
-CATEGORICAL = ["job_name", "source0", "target0", "mode0"]
+CATEGORICAL = ["job_name", "source0", "target0", "mode0", "table0"]
 NUMERIC = ["n_steps", "n_hooks", "n_fields", "decodes"]
 
 
@@ -47,6 +46,7 @@ def message_features(job_messages: DataFrame) -> DataFrame:
         get("0-source").alias("source0"),
         get("0-target").alias("target0"),
         get("0-mode").alias("mode0"),
+        get("0-target-table").alias("table0"),
         n_steps.cast("double").alias("n_steps"),
         F.size(F.filter(keys, lambda k: k.contains("-pre-query-") | k.contains("-post-query-"))).cast("double").alias("n_hooks"),
         F.size(F.filter(keys, lambda k: k.contains("-field-"))).cast("double").alias("n_fields"),
@@ -77,6 +77,29 @@ def failure_model(train: DataFrame):
     return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve from per-bin counts of positives and negatives.
+
+    Scores are cut into ``bins`` equal-width bins and counted with an
+    aggregation combined map-side; only the bin table (at most ``bins`` rows)
+    reaches the driver.  Pairs in the same bin count half, as ties.
+    """
+    b = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    counts = scored.groupBy(b.alias("bin")).agg(
+        F.sum(F.col("label")).alias("pos"), F.sum(1 - F.col("label")).alias("neg")
+    ).collect()
+    rows = sorted((r.bin, r.pos or 0.0, r.neg or 0.0) for r in counts)
+    total_pos = sum(r[1] for r in rows)
+    total_neg = sum(r[2] for r in rows)
+    if total_pos == 0 or total_neg == 0:
+        return float("nan")
+    below_neg, area = 0.0, 0.0
+    for _, pos, neg in rows:
+        area += pos * (below_neg + neg / 2)
+        below_neg += neg
+    return area / (total_pos * total_neg)
+
+
 def run_failure_classifier(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Failure probability of every job message, with its run outcome where one is known.
 
@@ -91,7 +114,7 @@ def run_failure_classifier(spark: SparkSession, tables_dir: str, seed: int = 7)
     labelled = labelled_runs(read_table(spark, tables_dir, "process_log"), features).checkpoint()
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = failure_model(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    auc = binned_auc(model.transform(test).select(vector_to_array("probability")[1].alias("p"), "label"))
     scored = model.transform(features).select(
         *MESSAGE_KEY, "process_id", "job_name", vector_to_array("probability")[1].alias("failure_probability")
     )

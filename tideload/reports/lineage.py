@@ -76,8 +76,14 @@ def table_dependency_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     shared_root(spark)
     steps = decoded_steps(read_table(spark, tables_dir, "job_messages"))
-    edges = dependency_edges(steps)
-    targets = steps.filter(F.col("target_table").isNotNull()).select(F.lower("target_table").alias("table_name")).distinct()
+    # The graph is small (distinct target tables); checkpoint it so each relaxation round reads only it.
+    edges = dependency_edges(steps).checkpoint()
+    targets = (
+        steps.filter(F.col("target_table").isNotNull())
+        .select(F.lower("target_table").alias("table_name"))
+        .distinct()
+        .checkpoint()
+    )
     deps = edges.groupBy("table_name").agg(F.sort_array(F.collect_set("depends_on")).alias("depends_on"))
     levels = dependency_levels(targets, edges)
     return levels.join(deps, "table_name", "left").select(
