@@ -11,7 +11,7 @@ failure outcome of finished runs; every job message is scored.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +24,7 @@ from tideload.io import read_table
 from tideload.operators.skew import running_max
 from tideload.reports.messages import MESSAGE_KEY, distinct_messages, job_name
 from tideload.reports.runs import runs
+from tideload.settings import new_work_dir
 
 CATEGORICAL = ["job_name", "source0", "target0", "mode0", "table0"]
 NUMERIC = ["n_steps", "n_hooks", "n_fields", "decodes"]
@@ -113,7 +114,11 @@ def run_failure_classifier(spark: SparkSession, tables_dir: str, seed: int = 7)
     # Training iterates over the labelled rows many times: cut the run reconstruction from their lineage.
     labelled = labelled_runs(read_table(spark, tables_dir, "process_log"), features).checkpoint()
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = failure_model(train)
+    # The model is kept in the shared folder and scored from there; a freshly fitted model
+    # carries its training summary, which cannot be shipped to tasks once the session observed metrics.
+    path = new_work_dir(spark, "failure_model")
+    failure_model(train).write().save(path)
+    model = PipelineModel.load(path)
     auc = binned_auc(model.transform(test).select(vector_to_array("probability")[1].alias("p"), "label"))
     scored = model.transform(features).select(
         *MESSAGE_KEY, "process_id", "job_name", vector_to_array("probability")[1].alias("failure_probability")
