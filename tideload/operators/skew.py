@@ -20,7 +20,7 @@ def running_max(
     keys: list[str],
     order_col: str,
     value: Column,
-    bucket: Column,
+    bucket: "Column | str",
     out: str,
     strict: bool = False,
 ) -> DataFrame:
@@ -29,8 +29,14 @@ def running_max(
     With ``strict=True`` only rows with a strictly smaller ``order_col`` count
     (``order_col`` must then be integral).  ``bucket`` must be non-decreasing in
     ``order_col`` within a key, e.g. the hour of a timestamp or an offset range.
+    Passing the name of an existing column lets an input already partitioned
+    by (keys, bucket) reach the window without another shuffle.
     """
-    b = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    if isinstance(bucket, str):
+        b = df.withColumnRenamed(bucket, "_bucket").withColumn("_value", value)
+    else:
+        b = df.withColumn("_bucket", bucket)
+        b = b.withColumn("_value", value)
     upper = -1 if strict else Window.currentRow
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, upper

@@ -54,11 +54,15 @@ def slice_conditions(
 
 
 def slice_predicate(fields: list[Field], parameters: Mapping[str, str], schema: T.StructType | None = None) -> Column:
-    """AND of typed equalities over key fields that carry a parameter; NULL-safe as a filter."""
+    """AND of typed equalities over key fields that carry a parameter.
+
+    It is NULL for rows with a NULL slice column, which a filter treats as
+    outside the slice; kept as plain equalities so filters reach the scan.
+    """
     conds = slice_conditions(fields, parameters, schema)
     if not conds:
         raise SliceError("no slice conditions: no key field has a parameter")
-    return F.coalesce(reduce(and_, conds), F.lit(False))
+    return reduce(and_, conds)
 
 
 def select_slice(target: DataFrame, predicate: Column) -> DataFrame:
@@ -67,7 +71,7 @@ def select_slice(target: DataFrame, predicate: Column) -> DataFrame:
 
 def delete_slice(target: DataFrame, predicate: Column) -> DataFrame:
     """Target rows outside the slice; rows with NULL in a slice column stay."""
-    return target.filter(~predicate)
+    return target.filter(~F.coalesce(predicate, F.lit(False)))
 
 
 def replace_slice(target: DataFrame, predicate: Column, rows: DataFrame) -> DataFrame:

@@ -19,14 +19,23 @@ from tideload.operators.skew import competition_rank_desc, running_max
 
 
 def clean_log(process_log: DataFrame) -> DataFrame:
-    """Distinct process-log rows with a log text."""
-    return process_log.select("process_id", "log", "as_on").filter(F.col("log").isNotNull()).distinct()
+    """Distinct process-log rows with a log text, hash-partitioned by process id and hour.
+
+    Partitioning by (process_id, hour) spreads a reused process id over many
+    tasks and already satisfies both the de-duplication and the per-hour
+    run windows, so the log is shuffled once.
+    """
+    rows = process_log.select("process_id", "log", "as_on").filter(F.col("log").isNotNull())
+    rows = rows.withColumn("_hour", hour_bucket(F.col("as_on")))
+    return rows.repartition("process_id", "_hour").distinct()
 
 
 def assign_runs(log: DataFrame) -> DataFrame:
     """Add ``started_at``: the start of the run each row belongs to (NULL before the first start)."""
     start_ts = F.when(L.starts_with(F.col("log"), L.STARTED_PREFIX), F.col("as_on"))
-    return running_max(log, ["process_id"], "as_on", start_ts, hour_bucket(F.col("as_on")), "started_at")
+    if "_hour" not in log.columns:
+        log = log.withColumn("_hour", hour_bucket(F.col("as_on")))
+    return running_max(log, ["process_id"], "as_on", start_ts, "_hour", "started_at")
 
 
 def runs(process_log: DataFrame) -> DataFrame:
