@@ -100,11 +100,26 @@ class LoadContext:
     jdbc_read_options: dict = field(default_factory=dict)
     jdbc_write_options: dict = field(default_factory=dict)
     targets: dict = field(default_factory=dict)
+    drivers: dict = field(default_factory=dict)
 
     def profile(self, name: str) -> Profile:
         if name not in self.profiles:
             raise StepError(f"unknown connection profile {name!r}")
-        return self.profiles[name]
+        profile = self.profiles[name]
+        if not profile.is_lake:
+            self._check_driver(profile.driver_class)
+        return profile
+
+    def _check_driver(self, driver_class: str) -> None:
+        """Fail fast, once per class, when a profile's JDBC driver is not on the classpath."""
+        if driver_class not in self.drivers:
+            try:
+                self.spark._jvm.java.lang.Class.forName(driver_class)
+                self.drivers[driver_class] = None
+            except Exception:
+                self.drivers[driver_class] = f"JDBC driver {driver_class} is not on the classpath"
+        if self.drivers[driver_class]:
+            raise StepError(self.drivers[driver_class])
 
     def target(self, profile: Profile):
         if profile.name not in self.targets:
