@@ -136,3 +136,20 @@ def test_latest_per_key_prefers_non_null_versions(spark):
     )
     got = {r.id: r.v for r in latest_per_key(df, ["id"], "ts").collect()}
     assert got == {1: "new", 2: "only"}
+
+
+def test_partitioned_slice_reload_rewrites_only_its_partition(spark, ctx):
+    import os
+
+    rows = [(1, "BR01", "x"), (2, "BR01", "y"), (3, "BR02", "z"), (4, None, "n")]
+    ctx.lake.create("p", spark.createDataFrame(rows, "id bigint, code string, v string"), partition_by=["code"])
+    location = ctx.lake.table_location("p").replace("file:", "")
+    other = sorted(os.listdir(os.path.join(location, "code=BR02")))
+    spark.createDataFrame([(5, "BR01", "new")], "id bigint, code string, v string").createOrReplaceTempView("p_src")
+    step = {"query": "SELECT * FROM p_src", "target_table": "p", "mode": "replace_slice",
+            "fields": [{"id": "code", "type": "TEXT", "isPk": True}], "parameters": {"code": "BR01"}}
+    result = run_job_text(ctx, job_text("part", [step]))
+    assert result.succeeded, result.error
+    got = sorted((r.id, r.code, r.v) for r in ctx.lake.read("p").collect())
+    assert got == [(3, "BR02", "z"), (4, None, "n"), (5, "BR01", "new")]
+    assert sorted(os.listdir(os.path.join(location, "code=BR02"))) == other

@@ -31,23 +31,29 @@ class SliceError(ValueError):
 def slice_conditions(
     fields: list[Field], parameters: Mapping[str, str], schema: T.StructType | None = None
 ) -> list[Column]:
+    return [F.col(f"`{name}`") == value for name, value in slice_values(fields, parameters, schema).items()]
+
+
+def slice_values(
+    fields: list[Field], parameters: Mapping[str, str], schema: T.StructType | None = None
+) -> dict[str, Column]:
+    """Target column -> typed literal of each slice condition, in field order."""
     types = {f.name.lower(): f.dataType for f in schema.fields} if schema is not None else {}
-    conds = []
+    conds: dict[str, Column] = {}
     for f in fields:
         if not f.is_pk or f.target not in parameters:
             continue
         value = parameters[f.target]
-        col = F.col(f"`{f.target}`")
         col_type = types.get(f.target.lower())
         if f.type == "TEXT":
-            conds.append(col == F.lit(value))
+            conds[f.target] = F.lit(value)
         elif f.type in ("INTEGER", "NUMERIC"):
             default = T.LongType() if f.type == "INTEGER" else T.DoubleType()
-            conds.append(col == F.lit(value).cast(col_type or default))
+            conds[f.target] = F.lit(value).cast(col_type or default)
         elif f.type == "DATE":
             if FORMAT_PARAMETER not in parameters:
                 raise SliceError(f"DATE slice on {f.target!r} needs a '{FORMAT_PARAMETER}' parameter")
-            conds.append(col == date_literal(value, parameters[FORMAT_PARAMETER]))
+            conds[f.target] = date_literal(value, parameters[FORMAT_PARAMETER])
         else:
             raise SliceError(f"field {f.target!r} declares unknown type {f.type!r}")
     return conds

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +28,7 @@ from tideload.files import remove_own
 from tideload.functions import logtext as L
 from tideload.operators.mapping import map_columns
 from tideload.operators.merge import latest_per_key, upsert
-from tideload.operators.slices import replace_slice, slice_predicate
+from tideload.operators.slices import replace_slice, slice_predicate, slice_values
 from tideload.plans.audit import LOG_SCHEMA, ProcessLog
 from tideload.plans.profiles import Profile
 from tideload.plans.steps import MODES, DecodedJob, Step, decode_job_text
@@ -58,14 +60,31 @@ class LakeTarget:
         self.lake.append(table, rows)
 
     def prepare_slice(self, table: str, fields, parameters):
-        return slice_predicate(fields, parameters, self.schema(table))
+        schema = self.schema(table)
+        return slice_predicate(fields, parameters, schema), slice_values(fields, parameters, schema)
 
-    def replace_slice(self, table: str, predicate, rows: DataFrame) -> None:
+    def replace_slice(self, table: str, slice_, rows: DataFrame) -> None:
+        """Delete the slice and add the rows in one commit.
+
+        When the table is partitioned by slice columns and every new row lies
+        in the slice's partition, only that partition is rewritten; otherwise
+        the table is rewritten as a new version.
+        """
+        predicate, values = slice_
         if not self.lake.exists(table):
             self.lake.create(table, rows)
             return
         current = self.lake.read(table)
-        self.lake.rewrite(table, replace_slice(current, predicate, self.lake.align(table, rows)))
+        aligned = self.lake.align(table, rows)
+        by_lower = {k.lower(): v for k, v in values.items()}
+        parts = self.lake.partition_columns(table)
+        if parts and all(p.lower() in by_lower for p in parts):
+            in_partition = reduce(and_, [F.col(f"`{p}`") == by_lower[p.lower()] for p in parts])
+            if aligned.filter(~F.coalesce(in_partition, F.lit(False))).isEmpty():
+                kept = current.filter(in_partition).filter(~F.coalesce(predicate, F.lit(False)))
+                self.lake.overwrite_partitions(table, kept.unionByName(aligned), aligned=True)
+                return
+        self.lake.rewrite(table, replace_slice(current, predicate, aligned))
 
     def upsert(self, table: str, winners: DataFrame, keys: list[str]) -> None:
         if not self.lake.exists(table):

@@ -141,9 +141,12 @@ class LakeCatalog:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{new_location}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
-    def overwrite_partitions(self, name: str, rows: DataFrame) -> None:
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def overwrite_partitions(self, name: str, rows: DataFrame, aligned: bool = False) -> None:
         """Replace exactly the partitions present in ``rows``; other partitions keep their files."""
-        aligned = self.align(name, rows)
+        aligned = rows.select(*self.read(name).columns) if aligned else self.align(name, rows)
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf)
         self.spark.conf.set(conf, "dynamic")
