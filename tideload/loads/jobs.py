@@ -102,9 +102,12 @@ def _replace_slice_step(**extra) -> dict:
 
 
 def replace_slice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One branch-day slice of the mart deleted and reloaded from the source in one commit."""
+    """One branch-day slice of the mart deleted and reloaded from the source in one commit.
+
+    The mart is stored by business day, so the reload rewrites only that day's partition.
+    """
     ctx = lake_context(spark, tables_dir, "replace_slice_job")
-    seed_mart(ctx, tables_dir)
+    seed_mart(ctx, tables_dir, partition_by=["business_date"])
     _require(run_job_text(ctx, job_text("replace-1", [_replace_slice_step()])))
     return _mart(ctx)
 
@@ -140,7 +143,7 @@ def account_totals_after_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 def open_postings_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two steps: reload a slice of the mart, then rebuild the branch-day summary from it."""
     ctx = lake_context(spark, tables_dir, "open_postings_refresh")
-    seed_mart(ctx, tables_dir)
+    seed_mart(ctx, tables_dir, partition_by=["business_date"])
     summary = {
         "query": (
             f"SELECT branch_code, business_date, count(*) AS n_postings, sum(amount) AS total_amount "
