@@ -392,3 +392,60 @@ WITH m AS (
   WHERE branch_code = 'BR01' AND business_date = DATE '2026-03-02')
 SELECT branch_code, business_date, count(*) AS n_postings, sum(amount) AS total_amount FROM m GROUP BY ALL
 """
+
+
+def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch BR02 postings appended to the mart, source columns in another order, matched by name."""
+    ctx = lake_context(spark, tables_dir, "table_append")
+    seed_mart(ctx, tables_dir)
+    job = job_text("append-2", [{
+        "query": (
+            "SELECT memo, status, currency, amount, business_date, branch_code, account_no, posting_id "
+            "FROM load_source WHERE branch_code = 'BR02'"
+        ),
+        "target_table": MART,
+        "mode": "append",
+    }])
+    _require(run_job_text(ctx, job))
+    return _mart(ctx)
+
+
+def multi_step_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two chained steps: reload the open orders slice of a fact table, then summarise it per customer.
+
+    Step 1 reads the table step 0 wrote, after its pre-load statement dropped the old summary.
+    """
+    ctx = lake_context(spark, tables_dir, "multi_step_load", inputs=("orders",))
+    steps = [
+        {
+            "query": "SELECT * FROM orders WHERE o_orderstatus = 'O'",
+            "target_table": "fact_orders",
+            "mode": "replace_slice",
+            "fields": [
+                {"id": "o_orderkey", "targetField": "order_id", "type": "INTEGER", "isPk": True},
+                {"id": "o_orderstatus", "targetField": "status", "type": "TEXT", "isPk": True},
+                {"id": "o_custkey", "targetField": "customer_id", "type": "INTEGER"},
+            ],
+            "parameters": {"status": "O"},
+        },
+        {
+            "query": "SELECT customer_id, count(*) AS n_orders FROM fact_orders GROUP BY customer_id",
+            "target_table": "customer_orders",
+            "mode": "append",
+            "pre_queries": ["DROP TABLE IF EXISTS customer_orders"],
+        },
+    ]
+    _require(run_job_text(ctx, job_text("42", steps)))
+    return ctx.lake.read("customer_orders")
+
+
+# Mart rows after appending the BR02 postings, surrogate keys left out.
+TABLE_APPEND_ROWS_SQL = f"""
+SELECT {_MART_VALUES} FROM load_target
+UNION ALL SELECT {SHARED}, NULL, NULL FROM load_source WHERE branch_code = 'BR02'
+"""
+
+# Open orders per customer.
+MULTI_STEP_LOAD_SQL = """
+SELECT o_custkey AS customer_id, count(*) AS n_orders FROM orders WHERE o_orderstatus = 'O' GROUP BY o_custkey
+"""
