@@ -290,11 +290,7 @@ def replay_batches(
         rows = pending.filter(F.col(batch_col) == F.lit(b))
         winners = latest_per_key(rows, keys, order_col)
         ctx.lake.rewrite(table, upsert(ctx.lake.read(table), winners, keys, key_col=key_col))
-        ctx.lake.append(ledger, spark_batch_row(ctx, b))
-
-
-def spark_batch_row(ctx: LoadContext, batch_id) -> DataFrame:
-    return ctx.spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
+        ctx.lake.append(ledger, ctx.spark.createDataFrame([(int(b),)], "batch_id bigint"))
 
 
 def replay_load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from tideload.functions import logtext as L
 from tideload.operators.mapping import map_columns
 from tideload.operators.merge import latest_per_key, upsert
 from tideload.operators.slices import replace_slice, slice_predicate, slice_values
-from tideload.plans.audit import LOG_SCHEMA, ProcessLog
+from tideload.plans.audit import ProcessLog
 from tideload.plans.profiles import Profile
 from tideload.plans.steps import MODES, DecodedJob, Step, decode_job_text
 from tideload.sinks.lake import LakeCatalog
@@ -298,7 +298,3 @@ def run_job(ctx: LoadContext, job: DecodedJob, on_step_done=None) -> JobResult:
 def run_job_text(ctx: LoadContext, text: str, on_step_done=None) -> JobResult:
     """Run one job given as JSON text, with the same rules as a job message."""
     return run_job(ctx, decode_job_text(ctx.spark, text), on_step_done)
-
-
-def log_frame(spark: SparkSession, result: JobResult) -> DataFrame:
-    return spark.createDataFrame([tuple(r) for r in result.log.rows], LOG_SCHEMA)
