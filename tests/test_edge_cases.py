@@ -153,3 +153,35 @@ def test_partitioned_slice_reload_rewrites_only_its_partition(spark, ctx):
     got = sorted((r.id, r.code, r.v) for r in ctx.lake.read("p").collect())
     assert got == [(3, "BR02", "z"), (4, None, "n"), (5, "BR01", "new")]
     assert sorted(os.listdir(os.path.join(location, "code=BR02"))) == other
+
+
+def test_partitioned_upsert_touches_only_affected_partitions_and_matches_full_rewrite(spark, ctx):
+    import os
+
+    rows = [(1, 10, "d1", "a"), (2, 11, "d1", "b"), (3, 12, "d2", "c"), (4, 13, "d3", "d"), (5, None, "d3", "n")]
+    schema = "sk bigint, id bigint, day string, v string"
+    ctx.lake.create("pu", spark.createDataFrame(rows, schema), generated_key="sk", partition_by=["day"])
+    ctx.lake.create("fu", spark.createDataFrame(rows, schema), generated_key="sk")
+    location = ctx.lake.table_location("pu").replace("file:", "")
+    untouched = sorted(os.listdir(os.path.join(location, "day=d3")))
+    # id 12 moves from d2 to d1 (d2 becomes empty); id 10 updates in place; id 20 is new in d4.
+    src = spark.createDataFrame([(10, "d1", "A"), (12, "d1", "C"), (20, "d4", "N")], "id bigint, day string, v string")
+    from tideload.plans.runner import LakeTarget
+
+    target = LakeTarget(ctx.lake)
+    target.upsert("pu", src, ["id"])
+    target.upsert("fu", src, ["id"])
+
+    def state(name):
+        return sorted(((r.id, r.day, r.v) for r in ctx.lake.read(name).collect()), key=repr)
+
+    assert state("pu") == state("fu")
+    assert state("pu") == sorted(
+        [(10, "d1", "A"), (11, "d1", "b"), (12, "d1", "C"), (13, "d3", "d"), (None, "d3", "n"), (20, "d4", "N")], key=repr
+    )
+    sks = [r.sk for r in ctx.lake.read("pu").collect()]
+    assert len(set(sks)) == len(sks)
+    assert sorted(os.listdir(os.path.join(location, "day=d3"))) == untouched
+    assert not os.path.exists(os.path.join(location, "day=d2")) or not [
+        f for f in os.listdir(os.path.join(location, "day=d2")) if f.endswith(".parquet")
+    ]

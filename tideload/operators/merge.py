@@ -50,6 +50,7 @@ def upsert(
     winners: DataFrame,
     keys: list[str],
     key_col: str | None = None,
+    key_start: Column | None = None,
 ) -> DataFrame:
     """Merge one winner row per key into ``target``.
 
@@ -67,7 +68,7 @@ def upsert(
     joined = tgt_keyed.join(w, on=keys, how="full")
     is_new = F.col("_in_t").isNull()
     if key_col is not None:
-        start = next_key_start(target, key_col)
+        start = key_start if key_start is not None else next_key_start(target, key_col)
         fresh = (start + F.monotonically_increasing_id()).cast("bigint")
     out = []
     for c in target.columns:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tideload.files import remove_own
 from tideload.functions import logtext as L
 from tideload.operators.mapping import map_columns
+from tideload.operators.keys import next_key_start
 from tideload.operators.merge import latest_per_key, upsert
 from tideload.operators.slices import replace_slice, slice_predicate, slice_values
 from tideload.plans.audit import ProcessLog
@@ -91,8 +92,46 @@ class LakeTarget:
             self.lake.create(table, winners)
             return
         current = self.lake.read(table)
-        merged = upsert(current, winners, keys, key_col=self.lake.generated_key(table))
-        self.lake.rewrite(table, merged)
+        key_col = self.lake.generated_key(table)
+        parts = self.lake.partition_columns(table)
+        if not parts:
+            self.lake.rewrite(table, upsert(current, winners, keys, key_col=key_col))
+            return
+        self._upsert_partitions(table, current, winners, keys, key_col, parts)
+
+    def _upsert_partitions(self, table, current, winners, keys, key_col, parts) -> None:
+        """Upsert touching only the partitions that hold a matched key or receive a winner.
+
+        The partition list is metadata (one row per partition) and becomes a
+        static filter, so only those partitions are read; they are merged and
+        overwritten with dynamic partition overwrite, and a partition left
+        without rows (its rows moved to another partition) is dropped.
+        """
+        types = {f.name: f.dataType for f in current.schema.fields}
+        touched = current.join(winners.select(*keys), on=keys, how="left_semi").select(*parts)
+        incoming = winners.select(
+            *[F.col(f"`{p}`").cast(types[p]).alias(p) if p in winners.columns else F.lit(None).cast(types[p]).alias(p) for p in parts]
+        )
+        affected = [r.asDict() for r in touched.unionByName(incoming).distinct().collect()]
+        if not affected:
+            return
+        in_affected = F.lit(False)
+        for spec in affected:
+            cond = F.lit(True)
+            for p, v in spec.items():
+                cond = cond & (F.col(f"`{p}`").isNull() if v is None else F.col(f"`{p}`") == F.lit(v))
+            in_affected = in_affected | cond
+        subset = current.filter(in_affected)
+        start = next_key_start(current, key_col) if key_col else None
+        merged = upsert(subset, winners, keys, key_col=key_col, key_start=start)
+        staged_path = f"{self.lake.location()}/_upsert_{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(staged_path)
+        staged = self.lake.spark.read.parquet(staged_path)
+        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+        self.lake.overwrite_partitions(table, staged, aligned=True)
+        emptied = [spec for spec in affected if tuple(spec[p] for p in parts) not in present]
+        self.lake.drop_partitions(table, emptied)
+        remove_own(self.lake.spark, staged_path)
 
     def reject(self, table: str, rows: DataFrame) -> None:
         self.lake.append(table + self.reject_suffix, rows)

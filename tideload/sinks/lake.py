@@ -144,6 +144,11 @@ class LakeCatalog:
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
 
+    def drop_partitions(self, name: str, values: list[dict]) -> None:
+        for spec in values:
+            parts = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({parts})")
+
     def overwrite_partitions(self, name: str, rows: DataFrame, aligned: bool = False) -> None:
         """Replace exactly the partitions present in ``rows``; other partitions keep their files."""
         aligned = rows.select(*self.read(name).columns) if aligned else self.align(name, rows)
@@ -154,3 +159,14 @@ class LakeCatalog:
             aligned.write.insertInto(self.qualified(name), overwrite=True)
         finally:
             self.spark.conf.set(conf, previous)
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    if hasattr(value, "isoformat") and not isinstance(value, str):
+        return f"'{value.isoformat()}'"
+    return f"'{text}'"
