@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tideload.functions import logtext as L
 from tideload.io import read_table
 from tideload.operators.mapping import Field
-from tideload.operators.merge import latest_per_key, upsert
+from tideload.operators.merge import latest_per_key
 from tideload.operators.slices import delete_slice as without_slice
 from tideload.operators.slices import slice_predicate
 from tideload.plans.profiles import Profile
-from tideload.plans.runner import LoadContext, run_job_text
+from tideload.plans.runner import LakeTarget, LoadContext, run_job_text
 from tideload.plans.steps import job_text
 from tideload.settings import new_namespace, new_work_dir
 from tideload.sinks.lake import LakeCatalog
@@ -285,11 +285,10 @@ def replay_batches(
     if done is not None:
         pending = pending.filter(F.col(batch_col) > F.lit(done))
     batches = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).collect()]
-    key_col = ctx.lake.generated_key(table)
+    target = LakeTarget(ctx.lake)
     for b in batches:
         rows = pending.filter(F.col(batch_col) == F.lit(b))
-        winners = latest_per_key(rows, keys, order_col)
-        ctx.lake.rewrite(table, upsert(ctx.lake.read(table), winners, keys, key_col=key_col))
+        target.upsert(table, latest_per_key(rows, keys, order_col), keys)
         ctx.lake.append(ledger, ctx.spark.createDataFrame([(int(b),)], "batch_id bigint"))
 
 

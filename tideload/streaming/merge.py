@@ -3,8 +3,9 @@
 The mart keeps the version (update time) of the source row applied to each
 key in a column of its own, so the merge can refuse an older version that
 arrives after a newer one: the result does not depend on arrival order or on
-micro-batch boundaries.  Each micro-batch is one commit of the mart, and
-replaying a batch after a restart leaves the mart as it was.
+micro-batch boundaries.  Each micro-batch is one commit of the mart (of the
+partitions it touches, when the mart is partitioned), and replaying a batch
+after a restart leaves the mart as it was.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tideload.operators.merge import latest_per_key, upsert, version_order
+from tideload.operators.merge import latest_per_key, version_order
+from tideload.plans.runner import LakeTarget
 from tideload.sinks.lake import LakeCatalog
 from tideload.streaming.sources import with_trigger
 
@@ -39,7 +41,7 @@ def merge_batch(lake: LakeCatalog, table: str, batch: DataFrame, key: str, order
         .filter(F.col("_applied").isNull() | (version_order(order_col) >= F.col("_applied")))
         .drop("_applied")
     )
-    lake.rewrite(table, upsert(current, fresh, [key], key_col=lake.generated_key(table)))
+    LakeTarget(lake).upsert(table, fresh, [key])
 
 
 def start_stream_upsert(
