@@ -123,3 +123,14 @@ def test_binned_auc_against_pairwise_count(spark):
     exact = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     got = binned_auc(spark.createDataFrame(pts, "p double, label double"))
     assert abs(got - exact) < 1e-9
+
+
+def test_loader_outcomes_by_target_counts_every_labelled_message(spark):
+    from tideload.reports.classifier import labelled_runs, loader_outcomes_by_target, message_features
+
+    d = data_dir("sf0.01")
+    out = loader_outcomes_by_target(spark, d).collect()
+    feats = message_features(spark.read.parquet(f"{d}/job_messages.parquet"))
+    n = labelled_runs(spark.read.parquet(f"{d}/process_log.parquet"), feats).count()
+    assert sum(r.jobs for r in out) == n
+    assert all(0.0 <= r.failure_rate <= 1.0 and r.failed <= r.jobs for r in out)

@@ -128,3 +128,19 @@ def run_failure_classifier(spark: SparkSession, tables_dir: str, seed: int = 7)
         *MESSAGE_KEY, "process_id", "job_name", "failure_probability",
         F.col("label").alias("failed"), F.lit(float(auc)).alias("holdout_auc"),
     )
+
+
+def loader_outcomes_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished runs per target profile and write mode of their job's first step, with the failure rate.
+
+    Runs are matched to the job message they ran as in the failure model (as-of
+    on process id and time); each message counts once, as failed when any of
+    its runs failed.
+    """
+    features = message_features(read_table(spark, tables_dir, "job_messages"))
+    labelled = labelled_runs(read_table(spark, tables_dir, "process_log"), features)
+    return labelled.groupBy(F.col("target0").alias("target"), F.col("mode0").alias("mode")).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.sum("label").cast("bigint").alias("failed"),
+        F.avg("label").alias("failure_rate"),
+    )
