@@ -134,3 +134,25 @@ def test_loader_outcomes_by_target_counts_every_labelled_message(spark):
     n = labelled_runs(spark.read.parquet(f"{d}/process_log.parquet"), feats).count()
     assert sum(r.jobs for r in out) == n
     assert all(0.0 <= r.failure_rate <= 1.0 and r.failed <= r.jobs for r in out)
+
+
+def test_runs_match_messages_as_of_start_time(spark):
+    from tideload.reports.classifier import labelled_runs, message_features
+    from tideload.reports.runs import runs
+
+    d = data_dir("sf0.01")
+    feats = message_features(spark.read.parquet(f"{d}/job_messages.parquet"))
+    msgs = {}
+    for r in feats.select("process_id", "msg_ts").collect():
+        if r.process_id is not None:
+            msgs.setdefault(r.process_id, []).append(r.msg_ts)
+    want = {}
+    for r in runs(spark.read.parquet(f"{d}/process_log.parquet")).collect():
+        if r.outcome == "unfinished":
+            continue
+        earlier = [t for t in msgs.get(r.process_id, []) if t <= r.started_at]
+        if earlier:
+            key = (r.process_id, max(earlier))
+            want[key] = max(want.get(key, 0.0), 1.0 if r.outcome == "failure" else 0.0)
+    got = {(r.process_id, r.msg_ts): r.label for r in labelled_runs(spark.read.parquet(f"{d}/process_log.parquet"), feats).collect()}
+    assert got == want
