@@ -185,3 +185,12 @@ def test_partitioned_upsert_touches_only_affected_partitions_and_matches_full_re
     assert not os.path.exists(os.path.join(location, "day=d2")) or not [
         f for f in os.listdir(os.path.join(location, "day=d2")) if f.endswith(".parquet")
     ]
+
+
+def test_jdbc_append_creates_a_missing_table(spark):
+    profile = Profile("db_new", "org.apache.derby.jdbc.EmbeddedDriver", f"jdbc:derby:memory:n{uuid.uuid4().hex[:6]};create=true")
+    target = JdbcTarget(spark, profile)
+    rows = spark.createDataFrame([(1, 2.5), (2, None)], "ID bigint, AMOUNT double")
+    target.append("fresh_table", rows)
+    target.append("fresh_table", rows)
+    assert sorted((r.ID, r.AMOUNT) for r in target.read("fresh_table").collect()) == [(1, 2.5), (1, 2.5), (2, None), (2, None)]

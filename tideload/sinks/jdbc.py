@@ -177,6 +177,13 @@ class JdbcTarget:
             self.conn.execute(f"DROP TABLE {stage}")
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Append by name through a staging table; a missing table is created by the write itself."""
+        if self.schema(table) is None:
+            rows.write.format("jdbc").options(**self.options).options(**self.write_options).option(
+                "dbtable", table
+            ).mode("append").save()
+            return
+
         def statements(stage, names, schema):
             cols = ", ".join(names)
             return [(f"INSERT INTO {table} ({cols}) SELECT {self._select_list(names, schema)} FROM {stage} s", ())]
