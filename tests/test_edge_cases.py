@@ -194,3 +194,20 @@ def test_jdbc_append_creates_a_missing_table(spark):
     target.append("fresh_table", rows)
     target.append("fresh_table", rows)
     assert sorted((r.ID, r.AMOUNT) for r in target.read("fresh_table").collect()) == [(1, 2.5), (1, 2.5), (2, None), (2, None)]
+
+
+def test_failure_messages_never_carry_profile_passwords(spark, ctx):
+    # A made-up password that the failing statement's error text will repeat.
+    secret = "madeupsecret1234"
+    ctx.profiles["db_secret"] = Profile(
+        "db_secret", "org.apache.derby.jdbc.EmbeddedDriver", f"jdbc:derby:memory:s{uuid.uuid4().hex[:6]};create=true",
+        "app", secret,
+    )
+    spark.createDataFrame([(1,)], "x bigint").createOrReplaceTempView("one_more")
+    step = {"target": "db_secret", "query": "SELECT * FROM one_more", "target_table": "t", "mode": "append",
+            "pre_queries": [f'SELECT * FROM "{secret}"']}
+    result = run_job_text(ctx, job_text("sec", [step]))
+    assert not result.succeeded
+    assert secret not in result.error and "***" in result.error
+    logged = " ".join(r.log for r in ctx.lake.read("process_log").collect())
+    assert secret not in logged

@@ -196,6 +196,20 @@ class LoadContext:
 
         return read_query(self.spark, profile.jdbc_options(), query, **self.jdbc_read_options)
 
+    def redact(self, text: str) -> str:
+        """Remove profile passwords from text bound for the log."""
+        for p in self.profiles.values():
+            if p.password:
+                text = text.replace(p.password, "***")
+        return text
+
+    def close(self) -> None:
+        """Close database connections opened for hooks and commits."""
+        for target in self.targets.values():
+            close = getattr(target, "close", None)
+            if close is not None:
+                close()
+
     def write_log(self, log: ProcessLog) -> None:
         if self.log_table and log.rows:
             self.lake.append(self.log_table, log.to_frame(self.spark))
@@ -310,9 +324,10 @@ def run_steps(
         log.event(L.SUCCESS)
     except Exception as exc:  # a failed job is logged and reported, never fatal to the caller
         result.succeeded = False
-        result.error = _message(exc)
+        result.error = ctx.redact(_message(exc))
         log.event(L.FAILURE.format(message=result.error))
     finally:
+        ctx.close()
         ctx.write_log(log)
     return result
 

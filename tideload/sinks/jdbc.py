@@ -268,6 +268,13 @@ class JdbcTarget:
 
         self._commit_from_stage(winners, table, statements, index_keys=keys)
 
+    def close(self) -> None:
+        if self._conn is not None:
+            try:
+                self._conn.close()
+            finally:
+                self._conn = None
+
     def reject(self, table: str, rows: DataFrame) -> None:
         """Rows an upsert cannot apply (NULL keys) are not written to the database."""
         return None
