@@ -211,3 +211,23 @@ def test_failure_messages_never_carry_profile_passwords(spark, ctx):
     assert secret not in result.error and "***" in result.error
     logged = " ".join(r.log for r in ctx.lake.read("process_log").collect())
     assert secret not in logged
+
+
+def test_source_row_outside_the_slice_is_appended_and_its_partition_kept(spark, ctx):
+    rows = [(1, "BR01", "x"), (2, "BR02", "y")]
+    ctx.lake.create("po", spark.createDataFrame(rows, "id bigint, code string, v string"), partition_by=["code"])
+    spark.createDataFrame([(3, "BR01", "new"), (4, "BR02", "outside")], "id bigint, code string, v string").createOrReplaceTempView("po_src")
+    step = {"query": "SELECT * FROM po_src", "target_table": "po", "mode": "replace_slice",
+            "fields": [{"id": "code", "type": "TEXT", "isPk": True}], "parameters": {"code": "BR01"}}
+    result = run_job_text(ctx, job_text("outside", [step]))
+    assert result.succeeded, result.error
+    assert sorted((r.id, r.code, r.v) for r in ctx.lake.read("po").collect()) == [
+        (2, "BR02", "y"), (3, "BR01", "new"), (4, "BR02", "outside")
+    ]
+
+
+def test_nan_with_null_is_not_an_all_null_row(spark):
+    from tideload.operators.mapping import drop_all_null_rows
+
+    df = spark.createDataFrame([(float("nan"), None), (None, None), (None, "")], "amount double, memo string")
+    assert drop_all_null_rows(df).count() == 2
