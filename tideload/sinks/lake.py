@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideload.files import remove_own
 from tideload.operators.keys import next_key_start, with_new_keys
 
 GENERATED_KEY_PROPERTY = "tideload.generated_key"
@@ -135,12 +136,32 @@ class LakeCatalog:
         self.align(name, rows).write.insertInto(self.qualified(name))
 
     def rewrite(self, name: str, content: DataFrame) -> None:
-        """Replace the table's content in one commit: write a new version, then repoint the table."""
+        """Replace the table's content.
+
+        An unpartitioned table gets a new version folder and is repointed to it:
+        one catalog update is the commit.  A partitioned table keeps its
+        partition layout: the new content is staged, the partitions it has are
+        overwritten, and partitions it no longer has are dropped.
+        """
+        parts = self.partition_columns(name)
+        if parts:
+            self._rewrite_partitioned(name, content, parts)
+            return
         new_location = f"{self.location()}/{name}__v{uuid.uuid4().hex[:12]}"
         content.write.mode("errorifexists").parquet(new_location)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{new_location}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
+    def _rewrite_partitioned(self, name: str, content: DataFrame, parts: list[str]) -> None:
+        staged_path = f"{self.location()}/_rewrite_{uuid.uuid4().hex[:12]}"
+        content.select(*self.read(name).columns).write.parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        before = {tuple(r) for r in self.read(name).select(*parts).distinct().collect()}
+        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+        self.overwrite_partitions(name, staged, aligned=True)
+        self.drop_partitions(name, [dict(zip(parts, v)) for v in before - present])
+        remove_own(self.spark, staged_path)
+
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
 
