@@ -231,3 +231,15 @@ def test_nan_with_null_is_not_an_all_null_row(spark):
 
     df = spark.createDataFrame([(float("nan"), None), (None, None), (None, "")], "amount double, memo string")
     assert drop_all_null_rows(df).count() == 2
+
+
+def test_repeated_rewrites_keep_only_recent_versions_of_this_run(spark, ctx):
+    import os
+
+    ctx.lake.create("vt", spark.createDataFrame([(0,)], "n bigint"))
+    root = ctx.lake.location().replace("file:", "")
+    for i in range(1, 6):
+        ctx.lake.rewrite("vt", spark.createDataFrame([(i,)], "n bigint"))
+    assert [r.n for r in ctx.lake.read("vt").collect()] == [5]
+    versions = [d for d in os.listdir(root) if d.startswith("vt__v")]
+    assert len(versions) == 2

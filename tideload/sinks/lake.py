@@ -37,9 +37,11 @@ class SchemaMismatch(ValueError):
 class LakeCatalog:
     """Catalog tables of one namespace (a Spark database)."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, keep_versions: int = 2):
         self.spark = spark
         self.database = database
+        self.keep_versions = keep_versions
+        self._own_versions: dict[str, list[str]] = {}
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -151,6 +153,18 @@ class LakeCatalog:
         content.write.mode("errorifexists").parquet(new_location)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{new_location}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self._retire_versions(name, new_location)
+
+    def _retire_versions(self, name: str, new_location: str) -> None:
+        """Delete version folders this catalog wrote earlier in this run, keeping the newest few.
+
+        The previous version stays for readers that planned against it; folders
+        written by other runs are never touched.
+        """
+        own = self._own_versions.setdefault(name, [])
+        own.append(new_location)
+        while len(own) > self.keep_versions:
+            remove_own(self.spark, own.pop(0))
 
     def _rewrite_partitioned(self, name: str, content: DataFrame, parts: list[str]) -> None:
         staged_path = f"{self.location()}/_rewrite_{uuid.uuid4().hex[:12]}"
