@@ -70,19 +70,26 @@ def decode_messages(parsed: DataFrame) -> list[DecodedJob]:
     order; rejected messages carry their reason and no steps.
     """
     keys = ["topic", "partition", "offset"]
+    reason = J.rejection_reason(F.col("job"))
     heads = parsed.select(
         *keys,
-        J.rejection_reason(F.col("job")).alias("reason"),
-        F.when(F.col("job").isNotNull(), J.process_id(F.col("job"))).alias("process_id"),
-    ).collect()
-    steps = J.explode_steps(parsed.filter(J.rejection_reason(F.col("job")).isNull()), keep=keys).collect()
+        reason.alias("reason"),
+        F.when(F.col("job").isNotNull(), J.process_id(F.col("job"))).alias("head_pid"),
+    )
+    steps = J.explode_steps(parsed.filter(reason.isNull()), keep=keys)
+    # One Spark job: message heads and valid steps come back together.
+    rows = heads.unionByName(steps, allowMissingColumns=True).collect()
     by_message: dict[tuple, list[Step]] = {}
-    for r in steps:
-        by_message.setdefault((r.topic, r.partition, r.offset), []).append(Step.from_row(r))
+    head_rows = []
+    for r in rows:
+        if r.step is None:
+            head_rows.append(r)
+        else:
+            by_message.setdefault((r.topic, r.partition, r.offset), []).append(Step.from_row(r))
     jobs = []
-    for h in sorted(heads, key=lambda h: (h.partition, h.offset, h.topic)):
+    for h in sorted(head_rows, key=lambda h: (h.partition, h.offset, h.topic)):
         m = (h.topic, h.partition, h.offset)
-        jobs.append(DecodedJob(h.process_id, sorted(by_message.get(m, []), key=lambda s: s.index), h.reason, m))
+        jobs.append(DecodedJob(h.head_pid, sorted(by_message.get(m, []), key=lambda s: s.index), h.reason, m))
     return jobs
 
 
