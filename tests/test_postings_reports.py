@@ -15,6 +15,7 @@ CASES = [
     (P.slice_value_variants, P.SLICE_VALUE_VARIANTS_SQL),
     (P.schema_validated_ingest, P.SCHEMA_VALIDATED_INGEST_SQL),
     (P.sql_query_source, P.SQL_QUERY_SOURCE_SQL),
+    (P.hot_account_detection, P.HOT_ACCOUNT_DETECTION_SQL),
     (X.column_mapping, X.COLUMN_MAPPING_SQL),
     (X.expression_mapping, X.EXPRESSION_MAPPING_SQL),
     (X.declared_type_cast, X.DECLARED_TYPE_CAST_SQL),

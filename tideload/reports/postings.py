@@ -235,3 +235,10 @@ SQL_QUERY_SOURCE_SQL = """
 SELECT branch_code, count(*) AS n_postings, count(DISTINCT account_no) AS n_accounts
 FROM load_source WHERE status = 'POSTED' GROUP BY branch_code
 """
+
+# Accounts holding at least 5% of the postings that have an account, with their exact share.
+HOT_ACCOUNT_DETECTION_SQL = """
+WITH a AS (SELECT account_no, count(*) AS n FROM load_source WHERE account_no IS NOT NULL GROUP BY account_no),
+t AS (SELECT sum(n) AS total FROM a)
+SELECT account_no, n / total AS est_share FROM a, t WHERE n / total >= 0.05
+"""
