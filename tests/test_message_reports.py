@@ -14,6 +14,7 @@ CASES = [
     (M.late_message_detection, M.LATE_MESSAGE_DETECTION_SQL),
     (M.partition_backlog, M.PARTITION_BACKLOG_SQL),
     (M.profile_write_mode, M.PROFILE_WRITE_MODE_SQL),
+    (M.json_to_table, M.JSON_TO_TABLE_SQL),
 ]
 
 

@@ -234,3 +234,18 @@ SELECT profile_name, family, CASE WHEN family = 'postgresql' THEN 'replace_slice
        family = 'mysql' AS qualify_with_database
 FROM p
 """
+
+# Step-0 settings of every message whose value is a JSON object.
+JSON_TO_TABLE_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM job_messages),
+o AS (SELECT * FROM m WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT topic, "partition", "offset",
+       CASE json_type(value, '$.process_id') WHEN 'VARCHAR' THEN json_extract_string(value, '$.process_id')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(value, '$.process_id') AS VARCHAR) END AS process_id,
+       json_extract_string(value, '$."0-source"') AS source0,
+       json_extract_string(value, '$."0-target"') AS target0,
+       json_extract_string(value, '$."0-target-table"') AS target_table0,
+       json_extract_string(value, '$."0-mode"') AS mode0
+FROM o
+"""
