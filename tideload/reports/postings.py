@@ -120,6 +120,7 @@ def ingest_validated(spark: SparkSession, path: str, clean_path: str, quarantine
 
 
 def schema_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract read under its declared schema, valid and rejected rows written apart, with reasons."""
     work = new_work_dir(spark, "schema_validated_ingest")
     return ingest_validated(spark, table_path(tables_dir, "load_source"), f"{work}/clean", f"{work}/quarantine")
 
