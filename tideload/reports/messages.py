@@ -249,3 +249,48 @@ SELECT topic, "partition", "offset",
        json_extract_string(value, '$."0-mode"') AS mode0
 FROM o
 """
+
+# Valid steps of runnable job messages that the step ledger does not record.
+RESTART_PENDING_STEPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM job_messages
+  WHERE starts_with(msg_key, 'integration-meta-for-spark')),
+o AS (
+  SELECT * FROM m
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+    AND coalesce(json_type(value, '$.process_id'), 'NULL') <> 'NULL'),
+k AS (SELECT topic, "partition", "offset", value, unnest(json_keys(value)) AS key FROM o),
+profile_ok AS (
+  SELECT topic, "partition", "offset", CAST(split_part(key, '-', 1) AS INTEGER) AS n, split_part(key, '-', 2) AS kind
+  FROM k
+  WHERE regexp_full_match(key, '[0-9]+-(source|target)')
+    AND coalesce(json_type(value, '$."' || key || '"'), 'NULL') <> 'NULL'
+    AND json_extract_string(value, '$."' || key || '"') <> ''
+    AND lower(json_extract_string(value, '$."' || key || '"')) <> 'null'),
+good AS (
+  SELECT topic, "partition", "offset", n FROM profile_ok GROUP BY ALL HAVING count(DISTINCT kind) = 2),
+cands AS (
+  SELECT o.topic, o."partition", o."offset", unnest(range(0, len(json_keys(o.value)) + 1)) AS n FROM o),
+counts AS (
+  SELECT c.topic, c."partition", c."offset", min(c.n) AS n_steps
+  FROM cands c LEFT JOIN good g ON c.topic = g.topic AND c."partition" = g."partition" AND c."offset" = g."offset" AND c.n = g.n
+  WHERE g.n IS NULL GROUP BY ALL),
+bad AS (
+  SELECT DISTINCT k.topic, k."partition", k."offset"
+  FROM k JOIN counts c ON k.topic = c.topic AND k."partition" = c."partition" AND k."offset" = c."offset"
+  WHERE regexp_full_match(k.key, '[0-9]+-field-.*')
+    AND CAST(split_part(k.key, '-', 1) AS INTEGER) < c.n_steps
+    AND coalesce(json_extract_string(k.value, '$."' || k.key || '".type'), '') NOT IN ('TEXT', 'INTEGER', 'NUMERIC', 'DATE')),
+steps AS (
+  SELECT c.topic, c."partition", c."offset", unnest(range(0, c.n_steps)) AS step,
+         CASE WHEN json_type(o.value, '$.process_id') = 'VARCHAR'
+              THEN nullif(json_extract_string(o.value, '$.process_id'), '')
+              ELSE CAST(json_extract(o.value, '$.process_id') AS VARCHAR) END AS pid
+  FROM counts c JOIN o ON c.topic = o.topic AND c."partition" = o."partition" AND c."offset" = o."offset"
+  WHERE c.n_steps > 0
+    AND NOT EXISTS (SELECT 1 FROM bad b WHERE b.topic = c.topic AND b."partition" = c."partition" AND b."offset" = c."offset"))
+SELECT s.topic, s."partition", s."offset", CAST(s.step AS INTEGER) AS step, coalesce(s.pid, '1') AS process_id
+FROM steps s
+WHERE NOT EXISTS (SELECT 1 FROM step_ledger l WHERE l.topic = s.topic AND l."partition" = s."partition"
+                  AND l."offset" = s."offset" AND l.step = s.step)
+"""
