@@ -16,6 +16,7 @@ CASES = [
     (M.profile_write_mode, M.PROFILE_WRITE_MODE_SQL),
     (M.json_to_table, M.JSON_TO_TABLE_SQL),
     (M.restart_pending_steps, M.RESTART_PENDING_STEPS_SQL),
+    (M.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
 ]
 
 

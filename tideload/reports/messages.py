@@ -239,7 +239,7 @@ FROM p
 JSON_TO_TABLE_SQL = """
 WITH m AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM job_messages),
-o AS (SELECT * FROM m WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+o AS (SELECT * FROM m WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)
 SELECT topic, "partition", "offset",
        CASE json_type(value, '$.process_id') WHEN 'VARCHAR' THEN json_extract_string(value, '$.process_id')
             WHEN 'NULL' THEN NULL ELSE CAST(json_extract(value, '$.process_id') AS VARCHAR) END AS process_id,
@@ -257,7 +257,7 @@ WITH m AS (
   WHERE starts_with(msg_key, 'integration-meta-for-spark')),
 o AS (
   SELECT * FROM m
-  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
     AND coalesce(json_type(value, '$.process_id'), 'NULL') <> 'NULL'),
 k AS (SELECT topic, "partition", "offset", value, unnest(json_keys(value)) AS key FROM o),
 profile_ok AS (
@@ -294,3 +294,44 @@ FROM steps s
 WHERE NOT EXISTS (SELECT 1 FROM step_ledger l WHERE l.topic = s.topic AND l."partition" = s."partition"
                   AND l."offset" = s."offset" AND l.step = s.step)
 """
+
+# Rejected job messages with the first reason that applies.
+MESSAGE_QUARANTINE_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", msg_key, value FROM job_messages
+  WHERE starts_with(msg_key, 'integration-meta-for-spark')),
+v AS (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj FROM m),
+o AS (SELECT * FROM v WHERE is_obj),
+k AS (SELECT topic, "partition", "offset", value, unnest(json_keys(value)) AS key FROM o),
+profile_ok AS (
+  SELECT topic, "partition", "offset", CAST(split_part(key, '-', 1) AS INTEGER) AS n, split_part(key, '-', 2) AS kind
+  FROM k
+  WHERE regexp_full_match(key, '[0-9]+-(source|target)')
+    AND coalesce(json_type(value, '$."' || key || '"'), 'NULL') <> 'NULL'
+    AND json_extract_string(value, '$."' || key || '"') <> ''
+    AND lower(json_extract_string(value, '$."' || key || '"')) <> 'null'),
+good AS (SELECT topic, "partition", "offset", n FROM profile_ok GROUP BY ALL HAVING count(DISTINCT kind) = 2),
+cands AS (SELECT o.topic, o."partition", o."offset", unnest(range(0, len(json_keys(o.value)) + 1)) AS n FROM o),
+counts AS (
+  SELECT c.topic, c."partition", c."offset", min(c.n) AS n_steps
+  FROM cands c LEFT JOIN good g ON c.topic = g.topic AND c."partition" = g."partition" AND c."offset" = g."offset" AND c.n = g.n
+  WHERE g.n IS NULL GROUP BY ALL),
+bad AS (
+  SELECT DISTINCT k.topic, k."partition", k."offset"
+  FROM k JOIN counts c ON k.topic = c.topic AND k."partition" = c."partition" AND k."offset" = c."offset"
+  WHERE regexp_full_match(k.key, '[0-9]+-field-.*')
+    AND CAST(split_part(k.key, '-', 1) AS INTEGER) < c.n_steps
+    AND coalesce(json_extract_string(k.value, '$."' || k.key || '".type'), '') NOT IN ('TEXT', 'INTEGER', 'NUMERIC', 'DATE')),
+pid AS (SELECT topic, "partition", "offset", coalesce(json_type(value, '$.process_id'), 'NULL') <> 'NULL' AS has_pid FROM o),
+r AS (
+  SELECT v.topic, v."partition", v."offset", v.msg_key,
+         CASE WHEN NOT v.is_obj THEN 'bad_json'
+              WHEN NOT p.has_pid THEN 'no_process_id'
+              WHEN c.n_steps = 0 THEN 'no_steps'
+              WHEN b.topic IS NOT NULL THEN 'bad_field_type' END AS reason
+  FROM v
+  LEFT JOIN pid p ON v.topic = p.topic AND v."partition" = p."partition" AND v."offset" = p."offset"
+  LEFT JOIN counts c ON v.topic = c.topic AND v."partition" = c."partition" AND v."offset" = c."offset"
+  LEFT JOIN bad b ON v.topic = b.topic AND v."partition" = b."partition" AND v."offset" = b."offset")
+SELECT topic, "partition", "offset", msg_key, reason FROM r WHERE reason IS NOT NULL
+"""
