@@ -17,6 +17,8 @@ CASES = [
     (M.json_to_table, M.JSON_TO_TABLE_SQL),
     (M.restart_pending_steps, M.RESTART_PENDING_STEPS_SQL),
     (M.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
+    (M.target_table_resolution, M.TARGET_TABLE_RESOLUTION_SQL),
+    (M.rows_written_per_target, M.ROWS_WRITTEN_PER_TARGET_SQL),
 ]
 
 

@@ -335,3 +335,58 @@ r AS (
   LEFT JOIN bad b ON v.topic = b.topic AND v."partition" = b."partition" AND v."offset" = b."offset")
 SELECT topic, "partition", "offset", msg_key, reason FROM r WHERE reason IS NOT NULL
 """
+
+# Valid steps of job messages with their target profile and table (shared by the statements below).
+_VALID_STEPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM job_messages
+  WHERE starts_with(msg_key, 'integration-meta-for-spark')),
+o AS (
+  SELECT * FROM m
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+    AND coalesce(json_type(value, '$.process_id'), 'NULL') <> 'NULL'),
+k AS (SELECT topic, "partition", "offset", value, unnest(json_keys(value)) AS key FROM o),
+profile_ok AS (
+  SELECT topic, "partition", "offset", CAST(split_part(key, '-', 1) AS INTEGER) AS n, split_part(key, '-', 2) AS kind
+  FROM k
+  WHERE regexp_full_match(key, '[0-9]+-(source|target)')
+    AND coalesce(json_type(value, '$."' || key || '"'), 'NULL') <> 'NULL'
+    AND json_extract_string(value, '$."' || key || '"') <> ''
+    AND lower(json_extract_string(value, '$."' || key || '"')) <> 'null'),
+good AS (SELECT topic, "partition", "offset", n FROM profile_ok GROUP BY ALL HAVING count(DISTINCT kind) = 2),
+cands AS (SELECT o.topic, o."partition", o."offset", unnest(range(0, len(json_keys(o.value)) + 1)) AS n FROM o),
+counts AS (
+  SELECT c.topic, c."partition", c."offset", min(c.n) AS n_steps
+  FROM cands c LEFT JOIN good g ON c.topic = g.topic AND c."partition" = g."partition" AND c."offset" = g."offset" AND c.n = g.n
+  WHERE g.n IS NULL GROUP BY ALL),
+steps AS (
+  SELECT x.topic, x."partition", x."offset", CAST(x.step AS INTEGER) AS step,
+         json_extract_string(x.value, '$."' || x.step || '-target"') AS target,
+         json_extract_string(x.value, '$."' || x.step || '-target-table"') AS target_table
+  FROM (SELECT c.topic, c."partition", c."offset", o.value, unnest(range(0, c.n_steps)) AS step
+        FROM counts c JOIN o ON c.topic = o.topic AND c."partition" = o."partition" AND c."offset" = o."offset"
+        WHERE c.n_steps > 0) x)
+"""
+
+# Each valid step's target family and the table its write goes to.
+TARGET_TABLE_RESOLUTION_SQL = _VALID_STEPS_SQL + """
+, p AS (
+  SELECT profile_name, database_name,
+         CASE WHEN contains(driver_class, 'mysql') THEN 'mysql'
+              WHEN contains(driver_class, 'postgre') THEN 'postgresql'
+              WHEN contains(driver_class, 'oracle') THEN 'oracle' ELSE 'other' END AS family
+  FROM conn_profiles)
+SELECT s.topic, s."partition", s."offset", s.step, s.target, p.family,
+       CASE WHEN p.family = 'mysql' THEN p.database_name || '.' || s.target_table
+            WHEN p.family IS NOT NULL THEN s.target_table END AS write_table
+FROM steps s LEFT JOIN p ON s.target = p.profile_name
+"""
+
+# Daily finished steps and rows written per target table.
+ROWS_WRITTEN_PER_TARGET_SQL = _VALID_STEPS_SQL + """
+, l AS (SELECT DISTINCT * FROM step_ledger)
+SELECT s.target_table, CAST(l.finished_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS steps,
+       CAST(sum(l.rows_written) AS BIGINT) AS rows_written
+FROM l JOIN steps s ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" = s."offset" AND l.step = s.step
+GROUP BY 1, 2
+"""
