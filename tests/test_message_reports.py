@@ -19,6 +19,7 @@ CASES = [
     (M.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
     (M.target_table_resolution, M.TARGET_TABLE_RESOLUTION_SQL),
     (M.rows_written_per_target, M.ROWS_WRITTEN_PER_TARGET_SQL),
+    (M.step_hook_order, M.STEP_HOOK_ORDER_SQL),
 ]
 
 

@@ -390,3 +390,25 @@ SELECT s.target_table, CAST(l.finished_at AT TIME ZONE 'UTC' AS DATE) AS day, co
 FROM l JOIN steps s ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" = s."offset" AND l.step = s.step
 GROUP BY 1, 2
 """
+
+# Pre- and post-load statements of every valid step, up to the first missing or empty one.
+STEP_HOOK_ORDER_SQL = _VALID_STEPS_SQL + """
+, h AS (
+  SELECT k.topic, k."partition", k."offset", CAST(split_part(k.key, '-', 1) AS INTEGER) AS step,
+         CASE WHEN split_part(k.key, '-', 2) = 'pre' THEN 'pre' ELSE 'post' END AS phase,
+         CAST(split_part(k.key, '-', 4) AS INTEGER) AS k,
+         json_extract_string(k.value, '$."' || k.key || '"') AS statement
+  FROM k WHERE regexp_full_match(k.key, '[0-9]+-(pre|post)-query-[0-9]+')),
+present AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset", step, phase ORDER BY k) - 1 AS rn
+  FROM h WHERE statement IS NOT NULL AND statement <> ''),
+ends AS (
+  SELECT topic, "partition", "offset", step, phase,
+         coalesce(min(rn) FILTER (WHERE k <> rn), count(*)) AS end_k
+  FROM present GROUP BY ALL)
+SELECT s.topic, s."partition", s."offset", s.step, p.phase, CAST(p.k AS INTEGER) AS k, p.statement
+FROM steps s
+JOIN present p ON p.topic = s.topic AND p."partition" = s."partition" AND p."offset" = s."offset" AND p.step = s.step
+JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition" AND e."offset" = p."offset" AND e.step = p.step AND e.phase = p.phase
+WHERE p.k < e.end_k
+"""
