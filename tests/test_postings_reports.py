@@ -112,3 +112,10 @@ def test_sketches_within_bounds(spark, scale):
         exact = len({"NaN" if isinstance(v, float) and math.isnan(v) else v for v in vals})
         assert r.non_nulls == len(vals)
         assert abs(r.approx_distinct - exact) <= 0.05 * exact
+
+
+def test_slice_filters_reach_the_parquet_scan(spark, sf001):
+    plan = X.date_parameter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(business_date), EqualTo(business_date," in plan
+    plan = X.slice_predicate_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(branch_code,BR05)" in plan and "EqualTo(status,POSTED)" in plan
