@@ -9,7 +9,9 @@ Rules a run keeps:
    logged and returned, and the caller moves on to the next job.
 3. The source is read once: an append writes straight from it, counting rows
    on the way; a slice replacement or upsert first stages the mapped source
-   (counting it) and then commits the target in one step.
+   (counting it) and then commits the target: one catalog swap for an
+   unpartitioned Spark table, the touched partitions of a partitioned one, one
+   transaction for a JDBC table.
 4. Every event is logged in order with its own time (:mod:`tideload.functions.logtext`).
 """
 
