@@ -71,11 +71,12 @@ def labelled_runs(process_log: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def failure_model(train: DataFrame):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: their labels are counted in one pass.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
 
 
 def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
