@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideload.llm.tokens import WordCachedEncoder
+from tideload.llm.tokens import shared_encoder
 
 _BLOCKS = ("part int, block int, doc_ids array<long>, before array<long>, offsets array<long>, "
            "frames binary, n_ids long, id_bytes int, dictionary_hash string")
@@ -39,7 +39,7 @@ def _sample_ids(docs: DataFrame, tokenizer_file: str, id_type: str, sample_docs:
     """Id arrays of about ``sample_docs`` documents, picked by hash; at most twice as many."""
     share = max(1, docs.count() // sample_docs)
     picked = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(share)) == 0).limit(2 * sample_docs)
-    encoder = WordCachedEncoder(tokenizer_file)
+    encoder = shared_encoder(tokenizer_file)
     return [np.frombuffer(encoder.encode([r.text])[0][:1 << 16], "<u4").astype(id_type).tobytes()
             for r in picked.toLocalIterator()]
 
@@ -60,7 +60,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1
         f"{folder}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         frame = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = np.array([end_id], dtype="<u4").tobytes()
         part, block, before = TaskContext.get().partitionId(), 0, 0

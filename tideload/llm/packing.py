@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideload.llm.staging import staged
-from tideload.llm.tokens import WordCachedEncoder
+from tideload.llm.tokens import shared_encoder
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, ids binary, "
            "part int, size_class int, part_rank long")
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     unit = -(-capacity // classes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         part = TaskContext.get().partitionId()
         seen = [0] * (classes + 1)
         end = np.array([end_id], dtype="<u4").tobytes()

@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from collections.abc import Iterable
+from functools import lru_cache
 from unicodedata import is_normalized
 
 #: A blank after a space, or a space at the end: the library keeps such runs together.
@@ -109,3 +110,9 @@ class WordCachedEncoder:
                 self._learn(new)
             out.append(b"".join([known[w] for w in words]))
         return out
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> WordCachedEncoder:
+    """One encoder for all tasks of a worker process: the file is read once and frequent words stay known."""
+    return WordCachedEncoder(tokenizer_file)
