@@ -5,6 +5,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tideload.functions.dates import spark_date_pattern
 from tideload.loads.jobs import lake_context
@@ -243,3 +244,51 @@ def test_repeated_rewrites_keep_only_recent_versions_of_this_run(spark, ctx):
     assert [r.n for r in ctx.lake.read("vt").collect()] == [5]
     versions = [d for d in os.listdir(root) if d.startswith("vt__v")]
     assert len(versions) == 2
+
+
+def test_upsert_takes_the_target_types_and_matches_names_in_any_case(spark, ctx):
+    ctx.lake.create("typed", spark.sql("SELECT 1 AS id, 5 AS amount, 'a' AS memo"))
+    job = {"process_id": "u1", "0-source": "lake", "0-target": "lake", "0-target-table": "typed", "0-mode": "upsert",
+           "0-query": "SELECT 1L AS id, 7L AS Amount UNION ALL SELECT 2L, 8L",
+           "0-field-0": {"id": "id", "targetField": "id", "type": "INTEGER", "isPk": True, "autoIncr": False}}
+    assert run_job_text(ctx, json.dumps(job)).succeeded
+    assert sorted(map(tuple, ctx.lake.read("typed").collect())) == [(1, 7, "a"), (2, 8, None)]
+    job["0-query"] = "SELECT 1 AS id, 9 AS amout"
+    result = run_job_text(ctx, json.dumps(job))
+    assert not result.succeeded and "amout" in result.error
+
+
+def test_odd_job_texts_have_defined_results(spark):
+    from tideload.functions.jobspec import explode_steps, rejection_reason, with_job
+
+    step = '"0-source":"a","0-target":"b"'
+    texts = {
+        "repeated": '{"process_id":"1",%s,"0-parameter-x":"1","0-parameter-x":"2"}' % step,
+        "huge": '{"process_id":"1",%s,"99999999999-source":"a","0-pre-query-99999999999":"x"}' % step,
+        "padded": '{"process_id":"1","00-source":"a","0-target":"b"}',
+        "quotes": "{'process_id':'1'}",
+        "trailing": '{"process_id":"1",%s} more' % step,
+        "two": '{"process_id":"1",%s},{}' % step,
+        "nested": '{"process_id":"1",%s,"0-parameter-x-parameter-y":"3"}' % step,
+    }
+    rows = with_job(spark.createDataFrame(list(texts.items()), "name string, value string"))
+    reasons = {r[0]: r[1] for r in rows.select("name", rejection_reason(F.col("job"))).collect()}
+    assert reasons == {"repeated": None, "huge": None, "nested": None, "padded": "no_steps",
+                       "quotes": "bad_json", "trailing": "bad_json", "two": "bad_json"}
+    steps = {r.name: r.parameters for r in explode_steps(rows.where("name in ('repeated', 'huge', 'nested')"), ["name"]).collect()}
+    assert steps == {"repeated": {"x": "2"}, "huge": {}, "nested": {"x-parameter-y": "3"}}
+
+
+def test_upsert_sql_of_each_database_family():
+    from tideload.sinks.jdbc import upsert_statements
+
+    def sql(family):
+        return upsert_statements(family, "mart", "stg", ["id", "memo"], ["id"], lambda n: f"s.{n}")
+
+    assert sql("mysql") == [
+        "INSERT INTO mart (id, memo) SELECT s.id, s.memo FROM stg s ON DUPLICATE KEY UPDATE memo = VALUES(memo)"]
+    for family in ("postgresql", "oracle"):
+        assert sql(family) == [
+            "MERGE INTO mart t USING stg s ON (s.id = t.id) WHEN MATCHED THEN UPDATE SET memo = s.memo "
+            "WHEN NOT MATCHED THEN INSERT (id, memo) VALUES (s.id, s.memo)"]
+    assert [q.split()[0] for q in sql("other")] == ["UPDATE", "INSERT"]

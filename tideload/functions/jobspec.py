@@ -11,8 +11,11 @@ lists end at the first missing or empty statement.
 The object is parsed once into ``map<string,string>``: scalar values keep
 their exact JSON text (a 19-digit number keeps every digit), nested objects
 stay JSON text in document order, and anything that is not a JSON object
-(truncated text, arrays, scalars, ``null``) parses to NULL.  Everything else
-is done with higher-order functions, so decoding runs in the executors.
+(truncated text, text after the object, single quotes, arrays, scalars,
+``null``) parses to NULL.  Of a repeated key, the last value counts.  Step and
+list numbers are written without leading zeros and have at most nine digits;
+other keys belong to no step.  Everything else is done with higher-order
+functions, so decoding runs in the executors.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from pyspark.sql import types as T
 # Keys of job messages start with this marker; the test is case-sensitive and does not trim.
 JOB_KEY_PREFIX = "integration-meta-for-spark"
 
+_NUMBER = "(0|[1-9][0-9]{0,8})"
+
 # The four types a field may declare.
 DECLARED_TYPES = ("TEXT", "INTEGER", "NUMERIC", "DATE")
 
@@ -41,7 +46,23 @@ FIELDS_TYPE = T.ArrayType(FIELD_TYPE)
 
 def job_map(value: Column) -> Column:
     """Parse job text to ``map<string,string>``; NULL unless it is a JSON object."""
-    return F.from_json(value, T.MapType(T.StringType(), T.StringType()))
+    # As the only item of an array: text after the object then makes the whole malformed.
+    items = F.from_json(
+        F.concat(F.lit("["), value, F.lit("]")),
+        T.ArrayType(T.MapType(T.StringType(), T.StringType())),
+        {"allowSingleQuotes": "false"},
+    )
+    job = F.when(F.size(items) == 1, items[0])
+    repeats = F.size(F.array_distinct(F.map_keys(job))) < F.size(job)
+    return F.when(repeats, _last_of_each_key(job)).otherwise(job)
+
+
+def _last_of_each_key(job: Column) -> Column:
+    entries, keys = F.map_entries(job), F.map_keys(job)
+    last = F.filter(
+        entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"])
+    )
+    return F.map_from_entries(last)
 
 
 def is_job_key(key: Column) -> Column:
@@ -92,8 +113,8 @@ def step_count(job: Column) -> Column:
     def ok(v):
         return F.coalesce(_profile_ok(v), F.lit(False))
 
-    sources = _numbers_where(job, r"^[0-9]+-source$", ok)
-    targets = _numbers_where(job, r"^[0-9]+-target$", ok)
+    sources = _numbers_where(job, rf"^{_NUMBER}-source$", ok)
+    targets = _numbers_where(job, rf"^{_NUMBER}-target$", ok)
     return _first_missing(F.array_intersect(sources, targets))
 
 
@@ -102,7 +123,7 @@ def _list_until_empty(job: Column, step: Column, infix: str) -> Column:
     prefix = F.concat(step.cast("string"), F.lit(f"-{infix}-"))
     entries = F.filter(
         F.map_entries(job),
-        lambda e: e["key"].startswith(prefix) & e["key"].rlike(f"^[0-9]+-{infix}-[0-9]+$"),
+        lambda e: e["key"].startswith(prefix) & e["key"].rlike(f"^{_NUMBER}-{infix}-{_NUMBER}$"),
     )
     numbered = F.transform(
         entries, lambda e: F.struct(F.substring_index(e["key"], "-", -1).cast("int").alias("k"), e["value"].alias("v"))
@@ -124,7 +145,7 @@ def step_parameters(job: Column, step: Column) -> Column:
     """``N-parameter-<name>`` entries as a map from ``<name>`` to the value text."""
     prefix = _step_key(step, "-parameter-")
     picked = F.map_filter(job, lambda k, v: k.startswith(prefix))
-    return F.transform_keys(picked, lambda k, v: F.substring_index(k, "-parameter-", -1))
+    return F.transform_keys(picked, lambda k, v: F.substring(k, F.length(prefix) + 1, F.length(k)))
 
 
 def with_job(messages: DataFrame, value_col: str = "value") -> DataFrame:

@@ -115,7 +115,8 @@ def replace_slice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert_mart(ctx: LoadContext, tables_dir: str) -> None:
     seed_mart(ctx, tables_dir)
     job = job_text("upsert-1", [{
-        "query": "SELECT * FROM load_source",
+        "query": "SELECT posting_id, account_no, branch_code, business_date, amount, currency, status, memo, "
+                 "updated_at FROM load_source",
         "target_table": MART,
         "mode": "upsert",
         "order_by": "updated_at",

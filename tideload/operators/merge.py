@@ -57,9 +57,15 @@ def upsert(
     Target rows whose key matches take the winner's values in every column the
     two share (NULLs included) and keep the others; unmatched winners become
     new rows, with a fresh ``key_col`` when the target generates one and NULL
-    in other columns the winners lack.  Target rows with a NULL key pass
-    through untouched without entering the join.
+    in other columns the winners lack.  Columns are matched whatever their case
+    and take the target's types.  Target rows with a NULL key pass through
+    untouched without entering the join.
     """
+    by_lower = {c.lower(): c for c in winners.columns}
+    winners = winners.select(*[
+        F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+        for f in target.schema.fields if f.name.lower() in by_lower
+    ])
     shared = [c for c in winners.columns if c in target.columns and c not in keys and c != key_col]
     tgt_keyed = target.filter(_keys_present(keys)).withColumn("_in_t", F.lit(True))
     tgt_null = target.filter(~_keys_present(keys))

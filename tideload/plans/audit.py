@@ -1,8 +1,9 @@
 """The process log: one timestamped row per event of a load run.
 
-Events are control-plane facts (a few per step), kept on the driver while the
-job runs and appended to the log table in one write when it ends, success or
-failure.  Each row keeps its own event time; times never decrease within a run.
+Events are control-plane facts (a few per step).  They are appended to the log
+table before each write to a target and when the job ends, so a run that
+crashes leaves a trace.  Each row keeps its own event time; times never decrease
+within a run.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ LOG_SCHEMA = T.StructType(
 class ProcessLog:
     def __init__(self, process_id: str):
         self.process_id = process_id
-        self.rows: list[list] = []
+        self.rows: list[tuple] = []
+        self.written = 0
 
     def _now(self) -> dt.datetime:
         now = dt.datetime.now(dt.timezone.utc)
@@ -32,17 +34,13 @@ class ProcessLog:
             return self.rows[-1][2]
         return now
 
-    def event(self, text: str) -> int:
-        """Record an event now; returns its position so its text can be completed later."""
-        self.rows.append([self.process_id, text, self._now()])
-        return len(self.rows) - 1
-
-    def complete(self, position: int, text: str) -> None:
-        """Fill in the text of an event whose content was known only later (a row count)."""
-        self.rows[position][1] = text
+    def event(self, text: str) -> None:
+        """Record an event now."""
+        self.rows.append((self.process_id, text, self._now()))
 
     def texts(self) -> list[str]:
         return [r[1] for r in self.rows]
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([tuple(r) for r in self.rows], LOG_SCHEMA)
+    def waiting(self, spark: SparkSession) -> DataFrame:
+        """Events not yet written to the log table."""
+        return spark.createDataFrame(self.rows[self.written:], LOG_SCHEMA)

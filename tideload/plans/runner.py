@@ -7,11 +7,10 @@ Rules a run keeps:
    still run, and no delete or write touches the target.
 2. A failure ends the job.  Earlier steps stay committed; the failure is
    logged and returned, and the caller moves on to the next job.
-3. The source is read once: an append writes straight from it, counting rows
-   on the way; a slice replacement or upsert first stages the mapped source
-   (counting it) and then commits the target: one catalog swap for an
-   unpartitioned Spark table, the touched partitions of a partitioned one, one
-   transaction for a JDBC table.
+3. The source is read once: the mapped rows are staged and counted, then the
+   target is committed from them: one catalog swap for an unpartitioned Spark
+   table, the touched partitions of a partitioned one, one transaction for a
+   JDBC table.
 4. Every event is logged in order with its own time (:mod:`tideload.functions.logtext`).
 """
 
@@ -213,8 +212,10 @@ class LoadContext:
                 close()
 
     def write_log(self, log: ProcessLog) -> None:
-        if self.log_table and log.rows:
-            self.lake.append(self.log_table, log.to_frame(self.spark))
+        """Append the events that the log table does not hold yet."""
+        if self.log_table and len(log.rows) > log.written:
+            self.lake.append(self.log_table, log.waiting(self.spark))
+            log.written = len(log.rows)
 
     def new_stage_path(self) -> str:
         return f"{self.work_dir}/stage-{uuid.uuid4().hex[:12]}"
@@ -255,44 +256,44 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
     source = map_columns(ctx.read_source(source_profile, step.query), step.fields)
     log.event(L.FETCHING.format(step=i))
 
-    if mode == "append":
-        fetched = log.event(L.FETCHED.format(step=i, n=0))
-        if source.isEmpty():
-            log.event(L.EMPTY.format(step=i))
-            n = 0
-        else:
-            if not table:
-                raise StepError(f"step {i} has no target table")
-            log.event(L.LOADING.format(step=i))
-            counted, obs = _count_on_write(source)
-            target.append(table, counted)
-            n = int(obs.get["n"])
-            log.complete(fetched, L.FETCHED.format(step=i, n=n))
+    staged_path = ctx.new_stage_path()
+    counted, obs = _count_on_write(source)
+    counted.write.mode("errorifexists").parquet(staged_path)
+    n = int(obs.get["n"])
+    log.event(L.FETCHED.format(step=i, n=n))
+    if n == 0:
+        log.event(L.EMPTY.format(step=i))
     else:
-        staged_path = ctx.new_stage_path()
-        counted, obs = _count_on_write(source)
-        counted.write.mode("errorifexists").parquet(staged_path)
-        n = int(obs.get["n"])
-        log.event(L.FETCHED.format(step=i, n=n))
-        if n == 0:
-            log.event(L.EMPTY.format(step=i))
+        if not table:
+            raise StepError(f"step {i} has no target table")
+        staged = ctx.spark.read.schema(source.schema).parquet(staged_path)
+        log.event(L.LOADING.format(step=i))
+        if mode == "replace_slice":
+            log.event(L.DELETING)
+        ctx.write_log(log)
+        if mode == "append":
+            target.append(table, staged)
+        elif mode == "replace_slice":
+            target.replace_slice(table, predicate, staged)
         else:
-            if not table:
-                raise StepError(f"step {i} has no target table")
-            staged = ctx.spark.read.parquet(staged_path)
-            log.event(L.LOADING.format(step=i))
-            if mode == "replace_slice":
-                log.event(L.DELETING)
-                target.replace_slice(table, predicate, staged)
-            else:
-                target.upsert(table, _winners(target, table, staged, keys, step.order_by), keys)
-        remove_own(ctx.spark, staged_path)
+            _check_columns(target, table, staged, step.order_by)
+            target.upsert(table, _winners(target, table, staged, keys, step.order_by), keys)
+    remove_own(ctx.spark, staged_path)
     for k, statement in enumerate(step.post_queries):
         log.event(L.POST_QUERY.format(k=k))
         target.execute(statement)
     return n
 
 
+def _check_columns(target, table: str, staged: DataFrame, order_by: str | None) -> None:
+    """An upsert may bring its order column besides the target's own columns, and no other."""
+    schema = target.schema(table)
+    known = {c.lower() for c in [*(schema.names if schema else staged.columns), order_by or ""]}
+    unknown = [c for c in staged.columns if c.lower() not in known]
+    if unknown:
+        raise StepError(f"table {table} has no column(s) {unknown}")
+
+
 def _winners(target, table: str, staged: DataFrame, keys: list[str], order_by: str | None) -> DataFrame:
     """One source row per key; NULL-key rows go to the target's reject table."""
     null_key = F.lit(False)

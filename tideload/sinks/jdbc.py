@@ -86,13 +86,40 @@ class JdbcConnection:
         self.conn.close()
 
 
-def _sql_type(dtype: T.DataType, width: int = 32672) -> str | None:
-    """Type to cast staged values to when the staging type differs from the target's."""
-    if isinstance(dtype, T.StringType):
-        return f"VARCHAR({width})"
+#: java.sql.Types of text columns that declare a width.
+_SIZED_TEXT = {1: "CHAR", 12: "VARCHAR"}
+_MISSING_TABLE = ("42S02", "42P01", "42X05", "42000", "42Y07")
+
+
+def _sql_state(error: BaseException) -> str | None:
+    """SQLSTATE of the database error behind a failed call, if there is one."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        if hasattr(cause, "getSQLState") and "SQL" in cause.getClass().getName():
+            return cause.getSQLState()
+        cause = cause.getCause()
     return None
 
 
+def upsert_statements(family: str, table: str, stage: str, names: list[str], keys: list[str], value) -> list[str]:
+    """The SQL that merges a staging table into ``table``; ``value(name)`` reads a staged column."""
+    values = [n for n in names if n.lower() not in {k.lower() for k in keys}]
+    cols, rows = ", ".join(names), ", ".join(value(n) for n in names)
+    on = " AND ".join(f"s.{k} = t.{k}" for k in keys)
+    if family == "mysql":
+        changes = ", ".join(f"{n} = VALUES({n})" for n in values or keys)
+        return [f"INSERT INTO {table} ({cols}) SELECT {rows} FROM {stage} s ON DUPLICATE KEY UPDATE {changes}"]
+    if family in ("postgresql", "oracle"):
+        update = f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{n} = {value(n)}' for n in values)} " if values else ""
+        return [f"MERGE INTO {table} t USING {stage} s ON ({on}) {update}"
+                f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({rows})"]
+    match = " AND ".join(f"s.{k} = {table}.{k}" for k in keys)
+    sets = ", ".join(f"{n} = (SELECT {value(n)} FROM {stage} s WHERE {match})" for n in values)
+    update = [f"UPDATE {table} SET {sets} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})"] if values else []
+    return [*update, f"INSERT INTO {table} ({cols}) SELECT {rows} FROM {stage} s "
+                     f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})"]
+
+
 class JdbcTarget:
     """Tables of one JDBC database as a step's target."""
 
@@ -102,13 +129,11 @@ class JdbcTarget:
         profile: Profile,
         work_dir: str | None = None,
         write_options: Mapping[str, str] | None = None,
-        text_width: int = 32672,
     ):
         self.spark = spark
         self.profile = profile
         self.options = profile.jdbc_options()
         self.write_options = {"batchsize": "10000", **(write_options or {})}
-        self.text_width = text_width
         self._conn = None
 
     @property
@@ -128,8 +153,22 @@ class JdbcTarget:
             return self.spark.read.format("jdbc").options(**self.options).option(
                 "dbtable", f"(SELECT * FROM {table} WHERE 1 = 0) s"
             ).load().schema
-        except Exception:
-            return None
+        except Exception as error:
+            if _sql_state(error) in _MISSING_TABLE:
+                return None
+            raise
+
+    def text_widths(self, table: str) -> dict[str, tuple[str, int]]:
+        """Declared type and width of the table's text columns that have one."""
+        statement = self.conn.conn.prepareStatement(f"SELECT * FROM {table} WHERE 1 = 0")
+        try:
+            meta = statement.getMetaData()
+            return {
+                meta.getColumnName(i): (_SIZED_TEXT[meta.getColumnType(i)], meta.getPrecision(i))
+                for i in range(1, meta.getColumnCount() + 1) if meta.getColumnType(i) in _SIZED_TEXT
+            }
+        finally:
+            statement.close()
 
     def _align(self, table: str, rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, list[str]]:
         """Rows cast to the target's column types by name; returns them and the target columns written."""
@@ -146,35 +185,56 @@ class JdbcTarget:
                 names.append(f.name)
         return rows.select(*cols), names
 
-    def _stage(self, rows: DataFrame) -> str:
-        stage = f"STG_{uuid.uuid4().hex[:16].upper()}"
+    def _stage(self, rows: DataFrame, stage: str) -> None:
         rows.write.format("jdbc").options(**self.options).options(**self.write_options).option(
             "dbtable", stage
         ).mode("errorifexists").save()
-        return stage
 
-    def _select_list(self, names: list[str], schema: T.StructType, alias: str = "s") -> str:
-        types = {f.name: f.dataType for f in schema.fields}
-        out = []
-        for n in names:
-            cast = _sql_type(types[n], self.text_width)
-            out.append(f"CAST({alias}.{n} AS {cast})" if cast else f"{alias}.{n}")
-        return ", ".join(out)
+    def _staged_value(self, table: str):
+        """How a commit reads a staged column.
+
+        Databases of the known families turn staged text into the column's type and refuse what
+        does not fit.  Others need a cast, which may cut text: :meth:`_check_widths` comes first.
+        """
+        widths = {} if self.profile.family in ("mysql", "postgresql", "oracle") else self.text_widths(table)
+
+        def value(name: str) -> str:
+            if name not in widths:
+                return f"s.{name}"
+            kind, width = widths[name]
+            return f"CAST(s.{name} AS {kind}({width}))"
+
+        value.widths = widths
+        return value
+
+    def _check_widths(self, rows: DataFrame, table: str, widths: dict[str, tuple[str, int]]) -> None:
+        sized = [n for n in rows.columns if n in widths]
+        if not sized:
+            return
+        longest = rows.agg(*[F.max(F.length(F.col(f"`{n}`").cast("string"))).alias(n) for n in sized]).first()
+        long = [n for n in sized if (longest[n] or 0) > widths[n][1]]
+        if long:
+            raise ValueError(f"table {table}: text is longer than column(s) {long} can hold")
 
     def _commit_from_stage(self, rows: DataFrame, table: str, statements, index_keys: list[str] | None = None) -> None:
         schema = self.schema(table)
         if schema is None:
             raise ValueError(f"target table {table} does not exist")
         aligned, names = self._align(table, rows, schema)
-        stage = self._stage(aligned)
+        value = self._staged_value(table)
+        self._check_widths(aligned, table, value.widths)
+        stage = f"STG_{uuid.uuid4().hex[:16].upper()}"
         try:
-            if index_keys:
+            self._stage(aligned, stage)
+            text = {f.name.lower() for f in schema.fields if isinstance(f.dataType, T.StringType)}
+            if index_keys and not text & {k.lower() for k in index_keys}:
                 self.conn.execute(f"CREATE INDEX {stage}_K ON {stage} ({', '.join(index_keys)})")
-            self.conn.transaction(statements(stage, names, schema))
+            self.conn.transaction(statements(stage, names, value))
         finally:
             if self.conn.conn.isClosed():
                 self._conn = None
-            self.conn.execute(f"DROP TABLE {stage}")
+            if self.schema(stage) is not None:
+                self.conn.execute(f"DROP TABLE {stage}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append by name through a staging table; a missing table is created by the write itself."""
@@ -184,9 +244,9 @@ class JdbcTarget:
             ).mode("append").save()
             return
 
-        def statements(stage, names, schema):
+        def statements(stage, names, value):
             cols = ", ".join(names)
-            return [(f"INSERT INTO {table} ({cols}) SELECT {self._select_list(names, schema)} FROM {stage} s", ())]
+            return [(f"INSERT INTO {table} ({cols}) SELECT {', '.join(value(n) for n in names)} FROM {stage} s", ())]
 
         self._commit_from_stage(rows, table, statements)
 
@@ -217,11 +277,11 @@ class JdbcTarget:
     def replace_slice(self, table: str, slice_: tuple[str, list], rows: DataFrame) -> None:
         where, params = slice_
 
-        def statements(stage, names, schema):
+        def statements(stage, names, value):
             cols = ", ".join(names)
             return [
                 (f"DELETE FROM {table} WHERE {where}", params),
-                (f"INSERT INTO {table} ({cols}) SELECT {self._select_list(names, schema)} FROM {stage} s", ()),
+                (f"INSERT INTO {table} ({cols}) SELECT {', '.join(value(n) for n in names)} FROM {stage} s", ()),
             ]
 
         self._commit_from_stage(rows, table, statements)
@@ -231,40 +291,8 @@ class JdbcTarget:
         target_cols = {f.name.lower() for f in schema.fields} if schema else set()
         winners = winners.select(*[c for c in winners.columns if c.lower() in target_cols])
 
-        use_merge = self.profile.family in ("postgresql", "oracle")
-
-        def statements(stage, names, schema):
-            key_l = {k.lower() for k in keys}
-            values = [n for n in names if n.lower() not in key_l]
-            on = " AND ".join(f"s.{k} = t.{k}" for k in keys)
-            match = " AND ".join(f"s.{k} = {table}.{k}" for k in keys)
-            types = {f.name: f.dataType for f in schema.fields}
-
-            def value(n: str) -> str:
-                cast = _sql_type(types[n], self.text_width)
-                return f"CAST(s.{n} AS {cast})" if cast else f"s.{n}"
-
-            cols = ", ".join(names)
-            if use_merge:
-                update = f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{n} = {value(n)}' for n in values)} " if values else ""
-                return [(
-                    f"MERGE INTO {table} t USING {stage} s ON {on} {update}"
-                    f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({', '.join(value(n) for n in names)})",
-                    (),
-                )]
-            out = []
-            if values:
-                sets = [f"{n} = (SELECT {value(n)} FROM {stage} s WHERE {match})" for n in values]
-                out.append((
-                    f"UPDATE {table} SET {', '.join(sets)} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})",
-                    (),
-                ))
-            out.append((
-                f"INSERT INTO {table} ({cols}) SELECT {self._select_list(names, schema)} FROM {stage} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})",
-                (),
-            ))
-            return out
+        def statements(stage, names, value):
+            return [(q, ()) for q in upsert_statements(self.profile.family, table, stage, names, keys, value)]
 
         self._commit_from_stage(winners, table, statements, index_keys=keys)
 
@@ -276,5 +304,8 @@ class JdbcTarget:
                 self._conn = None
 
     def reject(self, table: str, rows: DataFrame) -> None:
-        """Rows an upsert cannot apply (NULL keys) are not written to the database."""
-        return None
+        """Keep rows an upsert cannot apply (NULL keys) in a table beside the target."""
+        if not rows.isEmpty():
+            rows.write.format("jdbc").options(**self.options).options(**self.write_options).option(
+                "dbtable", f"{table}_rejected_keys"
+            ).mode("append").save()
