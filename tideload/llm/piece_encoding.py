@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BLANK = "▁"
+_NEVER = float("-inf")
 _WORD = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 
 
@@ -41,26 +43,31 @@ class PieceEncoder:
             self._ends.add_word(piece[::-1], len(piece))
         self._ends.make_automaton()
         self._words_apart = not any(_BLANK in p.lstrip(_BLANK) for p in self._id)
+        self._neighbours = {p[i:i + 2] for p in self._id for i in range(len(p) - 1)}
+        self._shorter = {p: next((n for n in range(len(p) - 1, 0, -1) if p[:n] in self._id), 0) for p in self._id}
         self._fits: dict[tuple[str, str], bool] = {}
+        self._parts: dict[str, list[int]] = {}
         self._words: dict[str, bytes] = {}
         self._max_words = max_words
 
     def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while True:
-            joined = [(self._score.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            score, at = max(joined, default=(-np.inf, 0))
-            if score == -np.inf:
-                return parts
-            parts[-at:2 - at] = ["".join(parts[-at:2 - at])]
+        parts, score = list(text), self._score.get
+        scores = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > _NEVER:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], _NEVER)
+        return parts
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether the two pieces stay apart, and whole, when their text is merged anew."""
-        fit = self._fits.get((left, right))
-        if fit is None:
-            if len(self._fits) > 1_000_000:
-                self._fits.clear()
-            fit = self._fits[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        if len(self._fits) > 1_000_000:
+            self._fits.clear()
+        fit = self._fits[left, right] = self._merged(left + right) == ([left, right] if left else [right])
         return fit
 
     def _pieces(self, text: str) -> list[str]:
@@ -71,13 +78,17 @@ class PieceEncoder:
             longest[n - 1 - end] = max(longest[n - 1 - end], length)
         open_at = bytearray(b"\1") * (n + 1)
         taken: list[str] = []
+        fits, shorter = self._fits, self._shorter
         at, length = 0, longest[0]
         while at < n:
+            left = taken[-1] if taken else ""
             while length:
                 piece = text[at:at + length]
-                if piece in self._id and open_at[at + length] and self._fit(taken[-1] if taken else "", piece):
-                    break
-                length -= 1
+                if open_at[at + length]:
+                    fit = fits.get((left, piece))
+                    if self._fit(left, piece) if fit is None else fit:
+                        break
+                length = shorter[piece]
             if length:
                 taken.append(piece)
                 at += length
@@ -89,15 +100,20 @@ class PieceEncoder:
         return taken
 
     def _encode_word(self, word: str) -> bytes:
-        ids, known = [], ""
-        for c in [*word, ""]:
-            if c in self._id:
-                known += c
+        """Ids of a word, cut where two characters are neighbours in no piece: nothing merges across."""
+        ids, start = [], 0
+        for end in range(1, len(word) + 1):
+            if end < len(word) and word[end - 1:end + 1] in self._neighbours:
                 continue
-            if known:
-                ids += [self._id[p] for p in self._pieces(known)]
-                known = ""
-            ids += [self._byte[b] for b in c.encode()]
+            part, start = word[start:end], end
+            known = self._parts.get(part)
+            if known is None:
+                if part in self._id or len(part) > 1:
+                    known = [self._id[p] for p in self._pieces(part)]
+                else:
+                    known = [self._byte[b] for b in part.encode()]
+                self._parts[part] = known
+            ids += known
         return np.array(ids, dtype="<i4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -109,16 +125,23 @@ class PieceEncoder:
         known = self._words
         if len(known) > self._max_words:
             known.clear()
+            self._parts.clear()
         for w in set(words).difference(known):
             known[w] = self._encode_word(w)
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process."""
+    return PieceEncoder(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text; a null or empty text has no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_file)
+        encoder = shared_encoder(model_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 few = batch.slice(at, 256)
