@@ -116,4 +116,4 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    return entries.join(bases, "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "ids")
+    return entries.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "ids")
