@@ -28,7 +28,7 @@ class PieceEncoder:
     The word cache starts anew beyond ``max_words`` words.
     """
 
-    def __init__(self, model_file: str, max_words: int = 300_000):
+    def __init__(self, model_file: str, max_words: int = 600_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
