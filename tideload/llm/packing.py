@@ -131,10 +131,11 @@ def plan_patterns(histogram: dict[int, int], room: int, gap: float = 2e-4) -> li
         basis[:, int(ratio.argmin())] = column
     used = basis.astype(int)
     whole = np.floor(np.maximum(np.linalg.solve(basis, demand), 0) + 1e-7).astype(int)
-    left = demand.astype(int) - used @ whole
-    while (left < 0).any():  # rounding noise may overfill a class by one pattern
-        whole[int(np.argmax((used[int(left.argmin())] > 0) * whole))] -= 1
-        left = demand.astype(int) - used @ whole
+    left = demand.astype(int)
+    for j, n in enumerate(whole):  # rounding noise must not fill a class twice
+        held = used[:, j] > 0
+        whole[j] = min(n, (left[held] // used[held, j]).min())
+        left -= whole[j] * used[:, j]
     plan = [(int(n), {int(s): int(k) for s, k in zip(sizes, used[:, j]) if k})
             for j, n in enumerate(whole) if n]
     while left.any():
