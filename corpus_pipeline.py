@@ -23,7 +23,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the standard policy; an empty or null text fails it."""
-    rows = quality_rules.ledger(docs, keep="document")
+    # Written first: a filter pushed below the measurements would repeat them for every rule.
+    rows = staged(quality_rules.ledger(docs, keep="document").select("document", "failures"), "rule-ledger")
     return rows.where(~quality_rules.rejected(quality_rules.STANDARD)).select("document.*")
 
 
