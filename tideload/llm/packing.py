@@ -82,9 +82,9 @@ def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[floa
     return best[room], pattern
 
 
-def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> np.ndarray:
-    """One pattern for each size, as columns: first fit, largest first; each is used until a size runs out."""
-    left, basis = demand.copy(), np.zeros((len(sizes), len(sizes)))
+def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[int, np.ndarray]]:
+    """One pattern for each size, with its place: first fit, largest first; each is used until a size runs out."""
+    left, patterns = demand.copy(), []
     waiting = list(range(len(sizes)))
     while waiting:
         free, pattern = room, np.zeros(len(sizes))
@@ -93,27 +93,50 @@ def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> np.ndar
             free -= pattern[i] * sizes[i]
         out = min((i for i in waiting if pattern[i]), key=lambda i: left[i] / pattern[i])
         left = np.maximum(left - pattern * (left[out] / pattern[out]), 0)
-        basis[:, out] = pattern
+        patterns.append((out, pattern))
         waiting.remove(out)
-    return basis
+    return patterns
+
+
+class _Basis:
+    """The linear program's patterns, one column for each size, and the inverse of their matrix.
+
+    A new column updates the inverse in place.  That takes fewer steps than inverting anew, and no linear
+    algebra library, whose threads can stall in a process that also holds a Spark session.
+    """
+
+    def __init__(self, patterns: list[tuple[int, np.ndarray]]):
+        self.columns, self.inverse = np.eye(len(patterns)), np.eye(len(patterns))
+        for place, pattern in reversed(patterns):  # the last ones hold the fewest sizes
+            self.replace(place, pattern, self.solve(pattern))
+
+    def solve(self, vector: np.ndarray) -> np.ndarray:
+        return (self.inverse * vector).sum(axis=1)
+
+    def replace(self, place: int, pattern: np.ndarray, change: np.ndarray) -> None:
+        """Put ``pattern`` in a column; ``change`` is its solution by the present columns."""
+        row = self.inverse[place] / change[place]
+        self.inverse -= np.multiply.outer(change, row)
+        self.inverse[place] = row
+        self.columns[:, place] = pattern
 
 
 def plan_patterns(histogram: dict[int, int], room: int, gap: float = 2e-4) -> list[tuple[int, dict[int, int]]]:
     """How many sequences to fill by which pattern of size classes, as ``(count, {class: pieces})``.
 
-    Columns enter the linear program until its value is within ``gap`` of a lower bound.  Counts are rounded down, and the few pieces left over are packed first
-    fit, largest first; so every piece of the histogram has a place whenever the search stops.
+    Columns enter the linear program until its value is within ``gap`` of a lower bound.  Counts are
+    rounded down, and the few pieces left over are packed first fit, largest first; so every piece of
+    the histogram has a place whenever the search stops.
     """
     sizes = np.array(sorted(c for c, n in histogram.items() if n), dtype=int)
     if not len(sizes):
         return []
     demand = np.array([histogram[c] for c in sizes], dtype=float)
-    basis = _first_patterns(sizes, demand, room)
+    basis = _Basis(_first_patterns(sizes, demand, room))
     full = sizes / room  # prices at which only a pattern without padding pays
     bound = demand @ full
     for _ in range(4 * len(sizes)):
-        inverse = np.linalg.inv(basis)
-        counts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+        counts, prices = np.maximum(basis.solve(demand), 0), basis.inverse.sum(axis=0)
         if counts.sum() <= bound * (1 + gap):
             break
         # Prices of a far from optimal plan swing widely; near the ideal ones, patterns are better.
@@ -125,12 +148,12 @@ def plan_patterns(histogram: dict[int, int], room: int, gap: float = 2e-4) -> li
                 break
         else:
             break
-        change = inverse @ column
+        change = basis.solve(column)
         grows = change > 1e-9
         ratio = np.where(grows, counts / np.where(grows, change, 1), np.inf)
-        basis[:, int(ratio.argmin())] = column
-    used = basis.astype(int)
-    whole = np.floor(np.maximum(np.linalg.solve(basis, demand), 0) + 1e-7).astype(int)
+        basis.replace(int(ratio.argmin()), column, change)
+    used = basis.columns.astype(int)
+    whole = np.floor(np.maximum(basis.solve(demand), 0) + 1e-7).astype(int)
     left = demand.astype(int)
     for j, n in enumerate(whole):  # rounding noise must not fill a class twice
         held = used[:, j] > 0
