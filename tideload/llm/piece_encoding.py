@@ -8,8 +8,12 @@ does not fit, a shorter piece is tried, and positions from which nothing fitted
 from __future__ import annotations
 
 import re
+import string
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -19,7 +23,6 @@ from pyspark.sql import functions as F
 
 _BLANK = "▁"
 _NEVER = float("-inf")
-_WORD = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 
 
 class PieceEncoder:
@@ -42,11 +45,17 @@ class PieceEncoder:
         for piece in self._id:
             self._ends.add_word(piece[::-1], len(piece))
         self._ends.make_automaton()
-        self._words_apart = not any(_BLANK in p.lstrip(_BLANK) for p in self._id)
         self._neighbours = {p[i:i + 2] for p in self._id for i in range(len(p) - 1)}
+        # Marks, and whatever pieces join to them, never merge with the other characters.
+        marks = set(string.punctuation + "\n")
+        while more := {c for pair in self._neighbours if not marks.isdisjoint(pair) for c in pair} - marks - {_BLANK}:
+            marks |= more
+        held = re.escape("".join(sorted(marks)))
+        words_apart = not any(b == _BLANK != a for a, b in self._neighbours)
+        self._split = re.compile(
+            f"{_BLANK}*[^{_BLANK}{held}]+|{_BLANK}*[{held}]+|{_BLANK}+" if words_apart else "(?s:.+)").findall
         self._shorter = {p: next((n for n in range(len(p) - 1, 0, -1) if p[:n] in self._id), 0) for p in self._id}
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._parts: dict[str, list[int]] = {}
+        self._fits: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self._words: dict[str, bytes] = {}
         self._max_words = max_words
 
@@ -65,34 +74,32 @@ class PieceEncoder:
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether the two pieces stay apart, and whole, when their text is merged anew."""
-        if len(self._fits) > 1_000_000:
-            self._fits.clear()
-        fit = self._fits[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        fit = self._fits[left][right] = self._merged(left + right) == ([left, right] if left else [right])
         return fit
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces of a text whose every character is in the vocabulary."""
         n = len(text)
-        longest = [0] * n
-        for end, length in self._ends.iter(text[::-1]):
-            longest[n - 1 - end] = max(longest[n - 1 - end], length)
+        # Hits at one place come longest first, and the last entry of a key stays.
+        longest = dict(reversed(list(self._ends.iter(text[::-1]))))
         open_at = bytearray(b"\1") * (n + 1)
         taken: list[str] = []
-        fits, shorter = self._fits, self._shorter
-        at, length = 0, longest[0]
+        shorter = self._shorter
+        at, length = 0, longest[n - 1]
         while at < n:
             left = taken[-1] if taken else ""
+            fits = self._fits[left]
             while length:
                 piece = text[at:at + length]
                 if open_at[at + length]:
-                    fit = fits.get((left, piece))
+                    fit = fits.get(piece)
                     if self._fit(left, piece) if fit is None else fit:
                         break
                 length = shorter[piece]
             if length:
                 taken.append(piece)
                 at += length
-                length = longest[at] if at < n else 0
+                length = longest[n - 1 - at] if at < n else 0
             else:
                 open_at[at] = 0
                 length = len(taken.pop())
@@ -101,31 +108,28 @@ class PieceEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word, cut where two characters are neighbours in no piece: nothing merges across."""
-        ids, start = [], 0
-        for end in range(1, len(word) + 1):
-            if end < len(word) and word[end - 1:end + 1] in self._neighbours:
-                continue
-            part, start = word[start:end], end
-            known = self._parts.get(part)
-            if known is None:
-                if part in self._id or len(part) > 1:
-                    known = [self._id[p] for p in self._pieces(part)]
-                else:
-                    known = [self._byte[b] for b in part.encode()]
-                self._parts[part] = known
-            ids += known
-        return np.array(ids, dtype="<i4").tobytes()
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self._neighbours]
+        ids: list[int] = []
+        for start, end in zip([0, *cuts], [*cuts, len(word)]):
+            part = word[start:end]
+            if end - start > 1:
+                ids += [self._id[p] for p in self._pieces(part)]
+            elif part in self._id:
+                ids.append(self._id[part])
+            else:
+                ids += [self._byte[b] for b in part.encode()]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids; a null text counts as empty."""
         if not text:
             return b""
         spelled = _BLANK + text.replace(" ", _BLANK)
-        words = _WORD.findall(spelled) if self._words_apart else [spelled]
+        words = self._split(spelled)
         known = self._words
         if len(known) > self._max_words:
             known.clear()
-            self._parts.clear()
+            self._fits.clear()
         for w in set(words).difference(known):
             known[w] = self._encode_word(w)
         return b"".join([known[w] for w in words])
