@@ -17,7 +17,7 @@ from tideload.operators.mapping import Field
 from tideload.operators.merge import latest_per_key
 from tideload.operators.slices import delete_slice as without_slice
 from tideload.operators.slices import slice_predicate
-from tideload.plans.profiles import Profile
+from tideload.plans.profiles import Profile, profiles_from_table
 from tideload.plans.runner import LakeTarget, LoadContext, run_job_text
 from tideload.plans.steps import job_text
 from tideload.settings import new_namespace, new_work_dir
@@ -305,20 +305,22 @@ def replay_load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_job_from_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One job given as JSON text run outside the stream: append, slice reload and upsert, with hooks.
 
-    Returns the run's process log, which records every step, hook and count.
+    The job finds its connection profiles in ``conn_profiles``, as a message's job does.  Returns the run's
+    process log, which records every step, hook and count.
     """
     ctx = lake_context(spark, tables_dir, "run_job_from_spec")
+    ctx.profiles |= profiles_from_table(read_table(spark, tables_dir, "conn_profiles"))
     seed_mart(ctx, tables_dir)
     steps = [
         {
-            "query": f"SELECT {SHARED} FROM load_source WHERE status = 'POSTED'",
-            "target_table": "posted_postings",
+            "query": f"SELECT {SHARED} FROM load_source",
+            "target_table": "postings_copy",
             "mode": "append",
-            "pre_queries": ["DROP TABLE IF EXISTS posted_postings"],
+            "pre_queries": ["DROP TABLE IF EXISTS postings_copy"],
         },
         _replace_slice_step(),
         {
-            "query": "SELECT * FROM load_source",
+            "query": f"SELECT {SHARED}, updated_at FROM load_source",
             "target_table": MART,
             "mode": "upsert",
             "order_by": "updated_at",
@@ -391,13 +393,13 @@ SELECT branch_code, business_date, count(*) AS n_postings, sum(amount) AS total_
 
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Branch BR02 postings appended to the mart, source columns in another order, matched by name."""
+    """The whole extract appended to the mart, source columns in another order, matched by name."""
     ctx = lake_context(spark, tables_dir, "table_append")
     seed_mart(ctx, tables_dir)
     job = job_text("append-2", [{
         "query": (
             "SELECT memo, status, currency, amount, business_date, branch_code, account_no, posting_id "
-            "FROM load_source WHERE branch_code = 'BR02'"
+            "FROM load_source"
         ),
         "target_table": MART,
         "mode": "append",
@@ -434,13 +436,6 @@ def multi_step_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     _require(run_job_text(ctx, job_text("42", steps)))
     return ctx.lake.read("customer_orders")
 
-
-# Mart rows after appending the BR02 postings, surrogate keys left out.
-TABLE_APPEND_ROWS_SQL = f"""
-SELECT {_MART_VALUES} FROM load_target
-UNION ALL SELECT {SHARED}, NULL, NULL FROM load_source WHERE branch_code = 'BR02'
-"""
-
 # Open orders per customer.
 MULTI_STEP_LOAD_SQL = """
 SELECT o_custkey AS customer_id, count(*) AS n_orders FROM orders WHERE o_orderstatus = 'O' GROUP BY o_custkey

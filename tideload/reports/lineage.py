@@ -37,7 +37,7 @@ def dependency_edges(steps: DataFrame) -> DataFrame:
     )
 
 
-def dependency_levels(targets: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def dependency_levels(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """Longest-path level of every target, by rounds of relaxation until nothing changes.
 
     A level can only grow; in a graph without cycles it settles within as many
@@ -46,10 +46,9 @@ def dependency_levels(targets: DataFrame, edges: DataFrame, max_rounds: int | No
     """
     spark = targets.sparkSession
     n = targets.count()
-    limit = max_rounds if max_rounds is not None else n + 1
     levels = targets.select("table_name", F.lit(0).alias("level"))
     growing = None
-    for round_no in range(limit + 1):
+    for round_no in range(n + 2):
         upstream = edges.join(levels.withColumnRenamed("table_name", "depends_on"), "depends_on").groupBy(
             "table_name"
         ).agg((F.max("level") + 1).alias("candidate"))

@@ -10,6 +10,8 @@ from tideload.functions.timecols import seconds_between, utc_day, utc_hour
 from tideload.io import read_table
 from tideload.operators.skew import running_max
 from tideload.plans.profiles import with_write_family
+from tideload.settings import new_namespace
+from tideload.sinks.lake import LakeCatalog
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 STEP_KEY = ["topic", "partition", "offset", "step"]
@@ -80,13 +82,12 @@ def late_message_detection(spark: SparkSession, tables_dir: str, max_lag_seconds
 def partition_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: greatest offset, last offset the ledger finished, and messages still waiting."""
     offsets = read_table(spark, tables_dir, "job_messages").select(*MESSAGE_KEY).distinct()
-    # One row per topic partition: bounded by the broker's partition count, so it is broadcast.
     finished = (
         read_table(spark, tables_dir, "step_ledger")
         .groupBy("topic", "partition")
         .agg(F.max("offset").alias("last_finished_offset"))
     )
-    joined = offsets.join(F.broadcast(finished), on=["topic", "partition"], how="left")
+    joined = offsets.join(finished, on=["topic", "partition"], how="left")
     lfo = F.col("last_finished_offset")
     return joined.groupBy("topic", "partition").agg(
         F.max("offset").alias("max_offset"),
@@ -132,8 +133,13 @@ def rejected_messages(job_messages: DataFrame) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected job messages with their reason: bad_json, no_process_id, no_steps or bad_field_type."""
-    return rejected_messages(read_table(spark, tables_dir, "job_messages"))
+    """Rejected job messages with their reason: bad_json, no_process_id, no_steps or bad_field_type.
+
+    They are appended to a reject table, whose content is returned.
+    """
+    lake = LakeCatalog(spark, new_namespace(spark, "message_quarantine"))
+    lake.append("rejected_messages", rejected_messages(read_table(spark, tables_dir, "job_messages")))
+    return lake.read("rejected_messages")
 
 
 def restart_pending_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,8 +170,7 @@ def profile_write_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_table_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each step's target profile family and the table name its write goes to."""
     steps = decoded_steps(read_table(spark, tables_dir, "job_messages"))
-    # conn_profiles is configuration: a fixed handful of rows.
-    prof = F.broadcast(with_write_family(read_table(spark, tables_dir, "conn_profiles")))
+    prof = with_write_family(read_table(spark, tables_dir, "conn_profiles"))
     j = steps.join(prof, steps["target"] == prof["profile_name"], "left")
     write_table = F.when(
         F.col("qualify_with_database"), F.concat(F.col("database_name"), F.lit("."), F.col("target_table"))

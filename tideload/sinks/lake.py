@@ -18,6 +18,7 @@ address them by bare name.  Writes come in three kinds:
 from __future__ import annotations
 
 import contextlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,17 @@ class SchemaMismatch(ValueError):
 
 
 class LakeCatalog:
-    """Catalog tables of one namespace (a Spark database)."""
+    """Catalog tables of one namespace (a Spark database).
 
-    def __init__(self, spark: SparkSession, database: str, keep_versions: int = 2):
+    ``retain_hours`` is how long a replaced version of a table stays for the readers that planned against it.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, retain_hours: float = 24):
         self.spark = spark
         self.database = database
-        self.keep_versions = keep_versions
-        self._own_versions: dict[str, list[str]] = {}
+        self.retain_hours = retain_hours
+        self._current: dict[str, str] = {}
+        self._replaced: list[tuple[float, str]] = []
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -156,15 +161,16 @@ class LakeCatalog:
         self._retire_versions(name, new_location)
 
     def _retire_versions(self, name: str, new_location: str) -> None:
-        """Delete version folders this catalog wrote earlier in this run, keeping the newest few.
+        """Delete version folders that this catalog wrote and replaced more than ``retain_hours`` ago.
 
-        The previous version stays for readers that planned against it; folders
-        written by other runs are never touched.
+        Folders written by other runs are never touched.
         """
-        own = self._own_versions.setdefault(name, [])
-        own.append(new_location)
-        while len(own) > self.keep_versions:
-            remove_own(self.spark, own.pop(0))
+        now = time.monotonic()
+        if name in self._current:
+            self._replaced.append((now, self._current[name]))
+        self._current[name] = new_location
+        while self._replaced and now - self._replaced[0][0] > 3600 * self.retain_hours:
+            remove_own(self.spark, self._replaced.pop(0)[1])
 
     def _rewrite_partitioned(self, name: str, content: DataFrame, parts: list[str]) -> None:
         staged_path = f"{self.location()}/_rewrite_{uuid.uuid4().hex[:12]}"
