@@ -15,10 +15,15 @@ from tideload.llm.jobs import tokenizer_file
 from tideload.llm.staging import staged
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the rejected; rows without a doc_id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("rejected_id")),
-                     F.col("doc_id") == F.col("rejected_id"), "left_anti")
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``document, row_id``: a number of its own for every row, as doc_ids may be null or repeated."""
+    # Written, as the numbers would change if the rows were dealt out differently when computed again.
+    return staged(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_id")), "numbered-rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose row_id is not among the rejected."""
+    return rows.join(rejected.select("row_id"), "row_id", "left_anti").select("document.*")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,13 +35,21 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the kept ones with labels, predicts to be good."""
-    scored = quality_classifier.score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scored.where("predicted = 0"))
+    rows = _with_row_ids(docs)
+    scored = quality_classifier.score_quality(
+        rows.select("document.doc_id", "document.text", "row_id"), read_table(spark, sf_dir, "labels"), keep=["row_id"])
+    return _without(rows, scored.where("predicted = 0"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of every group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    """One document of every group of near duplicates: that with the least doc_id, or any if none has one."""
+    rows = _with_row_ids(docs)
+    groups = staged(near_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "document.text")).select(
+        F.col("doc_id").alias("row_id"), "component_id"), "near-duplicates")
+    doc_id = F.col("document.doc_id").cast("long")
+    first = groups.join(rows.select("row_id", doc_id.alias("doc_id")), "row_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("least")).select("least.row_id")
+    return _without(rows, groups.join(first, "row_id", "left_anti"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ stays small enough to send to every task.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideload.llm.staging import staged
 
@@ -81,8 +82,13 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """``doc_id, features``: mean and spread of each whole text's word vectors, and the log of its length."""
+def pooled(docs: DataFrame, vectors: np.ndarray, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, features``: mean and spread of each whole text's word vectors, and the log of its length.
+
+    Columns named in ``keep`` follow unchanged.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    fields = T.StructType([rows.schema["doc_id"], T.StructField("features", T.BinaryType()), *rows.schema[2:]])
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordRows()
@@ -94,9 +100,10 @@ def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                     own = vectors[rows]
                     out[i, :DIMS], out[i, DIMS:2 * DIMS], out[i, -1] = own.mean(0), own.std(0), np.log1p(len(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r.tobytes() for r in out], pa.binary())], names=["doc_id", "features"])
+                [batch.column(0), pa.array([r.tobytes() for r in out], pa.binary()), *batch.columns[2:]],
+                names=["doc_id", "features", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pool, "doc_id long, features binary")
+    return rows.mapInArrow(pool, fields)
 
 
 class TwoLayerNetwork:
@@ -146,8 +153,9 @@ def _matrix(features: pd.Series | list) -> np.ndarray:
     return np.frombuffer(b"".join(features), np.float32).reshape(len(features), -1).astype(float)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` of every document.
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` of every document, and its columns named in ``keep``.
 
     ``labels`` has ``doc_id, quality``.  Documents whose crc32 of the doc_id is a multiple of five are
     held out: their labels are never read.  The network learns from at most ``sample`` other labelled
@@ -155,7 +163,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
     has a score too.  Without any label, every score is 0.5.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
-    features = staged(pooled(docs, word_vectors(docs)), "document-vectors")
+    features = staged(pooled(docs, word_vectors(docs), keep), "document-vectors")
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("quality")).where(
         ~held_out & F.col("quality").isNotNull())
     learned = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -166,7 +174,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
         for batch in batches:
             x = _matrix(batch.column(1).to_pylist()) if batch.num_rows else np.empty((0, 2 * DIMS + 1))
             scores = network.predict(x) if network else np.full(len(x), 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *batch.columns[2:]], names=["doc_id", "score", *keep])
 
-    return features.mapInArrow(score, "doc_id long, score double").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    fields = T.StructType([features.schema["doc_id"], T.StructField("score", T.DoubleType()), *features.schema[2:]])
+    return features.mapInArrow(score, fields).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *keep)
