@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tideload.loads import transforms as X
 from tideload.reports import postings as P
+from tideload.sources.lake import SchemaMismatch
 
 CASES = [
     (P.slice_reconciliation, P.SLICE_RECONCILIATION_SQL),
@@ -119,3 +120,17 @@ def test_slice_filters_reach_the_parquet_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(business_date), EqualTo(business_date," in plan
     plan = X.slice_predicate_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(branch_code,BR05)" in plan and "EqualTo(status,POSTED)" in plan
+
+
+def test_ingest_checks_the_columns_of_every_file(spark, sf0001, tmp_path):
+    # Without Spark's own schema in the metadata, the columns are those of the file.
+    rows = pq.read_table(f"{sf0001}/load_source.parquet").slice(0, 5).replace_schema_metadata(None)
+    folder = tmp_path / "load_source.parquet"
+    folder.mkdir()
+    pq.write_table(rows, folder / "a 1.parquet")
+    pq.write_table(rows, folder / "b.parquet")
+    assert P.schema_validated_ingest(spark, str(tmp_path)).count() == 10
+    pq.write_table(rows.drop_columns(["memo"]), folder / "c.parquet")
+    with pytest.raises(SchemaMismatch, match="c.parquet"):
+        P.ingest_validated(spark, str(folder), f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    assert not (tmp_path / "clean").exists()
