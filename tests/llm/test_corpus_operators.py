@@ -186,6 +186,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert embedding_dedup.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_near_vectors_widen_until_links_across_many_shards_are_found(spark):
+    units = np.random.default_rng(9).normal(size=(1500, 4))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_vectors(rows, shard_rows=3).agg(F.sum("n_links")).first()[0]
+    links = (units @ units.T >= 0.95).sum() - len(units)
+    assert 0.9 * links <= found <= links
+
+
 def test_quality_measurements_equal_plain_python(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choice(["ab", "cd", "e%", "F\n", "G"]) for _ in range(rng.randint(0, 60))) for _ in range(150)]

@@ -3,7 +3,8 @@
 Vectors are placed in the shards of their nearest centroids, with overlap.  In each shard every
 vector gets a few pruned neighbours; the lists of all its shards are united.  Each vector then
 searches the shard of its nearest centroid: greedily from the medoid, then outwards through all
-vectors in range.  Every link found is verified in double precision.
+vectors in range.  Every link found is verified in double precision.  A sample of vectors is compared
+with the whole table; while too many of their links are missing, overlap and search are widened.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def range_search(query: np.ndarray, units: np.ndarray, near: np.ndarray, entries
         opened = np.concatenate([opened, np.zeros(len(new), bool)])
 
 
-def _search(least: float):
+def _search(least: float, beam: int):
     def search(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for a, b in zip(starts, starts[1:]):
             part = table.slice(a, b - a)
@@ -175,7 +176,7 @@ def _search(least: float):
             rows = np.flatnonzero(asks)
             for row in rows:
                 entries = [medoid, place.get(int(row), medoid)]
-                hits = nodes[range_search(units[row], units[nodes], near, entries, least)] if len(nodes) else nodes
+                hits = nodes[range_search(units[row], units[nodes], near, entries, least, beam)] if len(nodes) else nodes
                 hits = hits[ids[hits] != ids[row]]
                 found.append(int(copies[hits].sum()))
                 if len(hits):
@@ -188,17 +189,8 @@ def _search(least: float):
     return search
 
 
-def near_vectors(rows: DataFrame, cosine: float = 0.95, shard_rows: int = 2000) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` of every vector in ``vec_id, embedding``.
-
-    Equal vectors are searched once and count as links of each other.  A shard too large for one task
-    is dealt over several, each of which its vectors search.  Vectors without a direction link with
-    nothing, and vectors of different lengths do not link.  Rows without a vec_id are ignored as links.
-    """
-    units = staged(unit_vectors(rows), "unit-vectors")
-    classes = staged(units.where("unit is not null and vec_id is not null").groupBy("unit").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    placed = staged(assign_shards(classes, fit_centroids(classes, shard_rows)), "shards")
+def _found_links(placed: DataFrame, cosine: float, shard_rows: int, beam: int) -> DataFrame:
+    """``vec_id, found, least`` for each vector and each part of its home shard: links found, and a node to join."""
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard_rows)).alias("parts"))
     placed = placed.join(F.broadcast(sizes), "shard").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)"))
     keyed = placed.withColumn("key", F.xxhash64("shard", "part"))
@@ -210,8 +202,33 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, shard_rows: int = 2000)
         .select(F.xxhash64("shard", "at").alias("key"), "vec_id", "copies", "unit", "near",
                 (F.col("at") == F.col("part")).alias("hosted"), F.col("home").alias("asks"))
     )
-    found = staged(map_groups(asked, "key", _search(cosine), "vec_id long, found long, least long"), "found-links")
-    counts = found.groupBy("vec_id").agg(F.sum("found").alias("found"))
+    return staged(map_groups(asked, "key", _search(cosine, beam), "vec_id long, found long, least long"), "found-links")
+
+
+def near_vectors(rows: DataFrame, cosine: float = 0.95, shard_rows: int = 2000, recall: float = 0.9) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` of every vector in ``vec_id, embedding``.
+
+    Equal vectors are searched once and count as links of each other.  A shard too large for one task
+    is dealt over several, each of which its vectors search.  Vectors without a direction link with
+    nothing, and vectors of different lengths do not link.  Rows without a vec_id are ignored as links.
+    The search is repeated with more overlap until it finds at least ``recall`` of a sample's links.
+    """
+    units = staged(unit_vectors(rows), "unit-vectors")
+    classes = staged(units.where("unit is not null and vec_id is not null").groupBy("unit").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    centroids = fit_centroids(classes, shard_rows)
+    true = staged(sampled_links(classes, cosine), "sampled-links")
+    overlap, most, beam = 0.1, 4, 48
+    while True:
+        placed = staged(assign_shards(classes, centroids, overlap, most), "shards")
+        found = _found_links(placed, cosine, shard_rows, beam)
+        counts = found.groupBy("vec_id").agg(F.sum("found").alias("found"))
+        reached = share_found(true, counts)
+        if reached >= recall:
+            break
+        if overlap >= 2 and most >= max(map(len, centroids.values())) and beam >= 4 * shard_rows:
+            raise RuntimeError(f"only {reached:.3f} of the sampled links were found with every vector in every shard")
+        overlap, most, beam = 2 * overlap, 2 * most, 2 * beam
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
     linked = classes.join(counts, "vec_id").join(components.withColumnRenamed("node", "vec_id"), "vec_id").select(
         "unit", (F.col("found") + F.col("copies") - 1).alias("n_links"), F.col("component").alias("component_id"))
@@ -221,23 +238,43 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, shard_rows: int = 2000)
     ).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-def audit_recall(rows: DataFrame, result: DataFrame, cosine: float = 0.95, sample: int = 200) -> float:
-    """Share of the links of about ``sample`` vectors that ``result`` counted, against a comparison with all vectors."""
-    units = unit_vectors(rows).where("unit is not null and vec_id is not null")
+def sampled_links(units: DataFrame, cosine: float, sample: int = 2000) -> DataFrame:
+    """``vec_id, n``: true links of about ``sample`` vectors of ``vec_id, unit, copies``, by comparison with all others."""
     share = max(1, units.count() // sample)
     asked = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(share)) == 0).limit(2 * sample).select("vec_id", "unit").toPandas()
+    ids, lengths = asked["vec_id"].to_numpy(np.int64), asked["unit"].map(len).to_numpy(np.int64)
+    asks = {int(n): binary_matrix(pa.array(asked["unit"][lengths == n], pa.binary()), float) for n in np.unique(lengths)}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(asked), np.int64)
+        counts = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for size in {len(u) for u in asked["unit"]}:
-                mine = np.flatnonzero(asked["unit"].map(len) == size)
-                theirs = [u for u in batch.column("unit").to_pylist() if len(u) == size]
-                if theirs:
-                    a, b = (np.frombuffer(b"".join(x), float).reshape(len(x), -1) for x in (asked["unit"][mine], theirs))
-                    counts[mine] += (a @ b.T >= cosine).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(asked["vec_id"].to_numpy()), pa.array(counts)], names=["vec_id", "n"])
-
-    true = units.select("unit").mapInArrow(compare, "vec_id long, n long").groupBy("vec_id").agg((F.sum("n") - 1).alias("n"))
-    got, there = true.join(result, "vec_id").agg(F.sum(F.least("n_links", "n")), F.sum("n")).first()
-    return got / there if there else 1.0
+            for at in range(0, batch.num_rows, 1000):
+                few = batch.slice(at, 1000)
+                others, copies = few.column("vec_id").to_numpy(), few.column("copies").to_numpy()
+                sizes = np.array([len(u) for u in few.column("unit").to_pylist()])
+                for n, mine in asks.items():
+                    theirs = np.flatnonzero(sizes == n)
+                    if len(theirs):
+                        near = mine @ binary_matrix(few.column("unit").take(pa.array(theirs)), float).T >= cosine
+                        near &= ids[lengths == n][:, None] != others[theirs]
+                        counts[lengths == n] += near @ copies[theirs]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], names=["vec_id", "n"])
+
+    return units.select("vec_id", "unit", "copies").mapInArrow(compare, "vec_id long, n long").groupBy("vec_id").agg(
+        F.sum("n").alias("n"))
+
+
+def share_found(true: DataFrame, counts: DataFrame) -> float:
+    """Share of the links in ``vec_id, n`` that ``vec_id, found`` has: of all links or the mean of vectors, the lesser.
+
+    So neither a large group nor many small ones can hide what the other lacks.
+    """
+    got = F.least(F.coalesce("found", F.lit(0)), "n")
+    shares = true.where("n > 0").join(counts, "vec_id", "left").agg(F.sum(got) / F.sum("n"), F.avg(got / F.col("n"))).first()
+    return 1.0 if shares[0] is None else min(shares)
+
+
+def audit_recall(rows: DataFrame, result: DataFrame, cosine: float = 0.95, sample: int = 200) -> float:
+    """Share of the links of about ``sample`` vectors that ``result`` counted, against a comparison with all vectors."""
+    units = unit_vectors(rows).where("unit is not null and vec_id is not null").withColumn("copies", F.lit(1).cast("long"))
+    return share_found(sampled_links(units, cosine, sample), result.select("vec_id", F.col("n_links").alias("found")))
