@@ -116,6 +116,8 @@ def test_id_store_round_trip(spark):
         at += len(r.ids) // 4
         if r.doc_id is not None:
             assert np.frombuffer(r.ids, "<u4").tolist() == library_ids("word_bpe_49k.json", texts[r.doc_id]) + [1]
+    some = id_store.read_ids(spark, folder, [4, 12, 99]).collect()
+    assert sorted(some, key=lambda r: r.start) == [r for r in rows if r.doc_id in (4, 12)]
     empty = new_work_dir(spark, "ids")
     id_store.write_ids(no_documents(spark), empty, tokenizer("word_bpe_49k.json"))
     assert id_store.read_ids(spark, empty).count() == 0

@@ -8,7 +8,7 @@ doc_ids, offsets and counts: one document is read by decompressing its own frame
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,8 +91,12 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1
      .write.option("compression", "uncompressed").parquet(f"{folder}/blocks"))
 
 
-def read_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a store: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
+def read_ids(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+    """Every document of a store: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
+
+    With ``doc_ids``, only those documents: blocks without them are skipped, and no other frame is decompressed.
+    """
+    wanted = None if doc_ids is None else frozenset(doc_ids)
     digest, dictionary = spark.read.parquet(f"{folder}/dictionary").first()
     dictionary = bytes(dictionary)
 
@@ -103,15 +107,17 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
                 if row["dictionary_hash"] != digest:
                     raise ValueError(f"block {row['part']}/{row['block']} was written with another dictionary")
                 frames, cuts = row["frames"], row["offsets"]
-                ids = [np.frombuffer(thaw(frames[a:b]), f"<u{row['id_bytes']}").astype("<u4").tobytes()
-                       for a, b in zip(cuts, cuts[1:])]
+                places = [i for i, doc_id in enumerate(row["doc_ids"]) if wanted is None or doc_id in wanted]
+                ids = [np.frombuffer(thaw(frames[cuts[i]:cuts[i + 1]]), f"<u{row['id_bytes']}").astype("<u4").tobytes()
+                       for i in places]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * len(ids), pa.int32()), pa.array(row["before"], pa.int64()),
-                     pa.array(row["doc_ids"], pa.int64()), pa.array(ids, pa.binary())],
+                    [pa.array([row["part"]] * len(ids), pa.int32()), pa.array([row["before"][i] for i in places], pa.int64()),
+                     pa.array([row["doc_ids"][i] for i in places], pa.int64()), pa.array(ids, pa.binary())],
                     names=["part", "before", "doc_id", "ids"])
 
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
-    entries = blocks.mapInArrow(decompress, _ENTRIES)
+    held = blocks if wanted is None else blocks.where(F.exists("doc_ids", lambda doc_id: doc_id.isin(list(wanted))))
+    entries = held.mapInArrow(decompress, _ENTRIES)
     # One row per written file: the running total is short however many documents there are.
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
