@@ -11,15 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.llm.texts import near_copies, no_documents, odd_documents
+from tests.llm.texts import LOWER, near_copies, no_documents, odd_documents
 from tideload.io import read_table
 from tideload.llm import (chat_format, components, embedding_dedup, id_store, license_scan, near_dedup, packing,
                           piece_encoding, quality_classifier, quality_rules, sharding)
-from tideload.llm.tokens import WordCachedEncoder
+from tideload.llm.tokens import TextEncoder
 from tideload.settings import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 TEXT = st.text(st.sampled_from(" \n\tabAB'.,%12éÉ漢▁🙂\x1c\x85́ΣİﬁTthe"), max_size=40)
 
 
@@ -31,16 +30,16 @@ def library_ids(name, text):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer(name))
-    library.encode_special_tokens = True
     return library.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_cached_ids_equal_the_library(name):
-    encoder = WordCachedEncoder(tokenizer(name), max_words=50)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_ids_equal_the_library(name, special_as_text):
+    encoder = TextEncoder(tokenizer(name), special_as_text)
 
     @settings(max_examples=400, deadline=None)
-    @given(TEXT)
+    @given(st.one_of(TEXT, st.lists(st.sampled_from(["<|endoftext|>", "<|startoftext|>", "<|", " a", "B's"])).map("".join)))
     def check(text):
         want = encoder._library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.io import read_table
-from tideload.llm import (chat_format, embedding_dedup, id_store, license_scan, near_dedup, packing, piece_encoding,
-                          quality_classifier, quality_rules, sharding)
+from tideload.llm import (align, chat_format, collocations, embedding_dedup, exact_dedup, id_store, license_scan,
+                          near_dedup, packing, piece_encoding, quality_classifier, quality_rules, sharding)
 from tideload.settings import new_work_dir
 
 
@@ -87,3 +87,19 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common each meeting is in the corpus."""
+    return align.link_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                             tokenizer_file("piece_bpe_32k.model"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for each text, white space aside, and how many share it."""
+    return exact_dedup.equal_texts(read_table(spark, tables_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
