@@ -139,13 +139,15 @@ def test_latest_per_key_prefers_non_null_versions(spark):
     assert got == {1: "new", 2: "only"}
 
 
-def test_partitioned_slice_reload_rewrites_only_its_partition(spark, ctx):
-    import os
+def files_of(ctx, table, partition):
+    """Data files the table reads for one partition."""
+    return sorted(f for f in ctx.lake.read(table).inputFiles() if f"/{partition}/" in f)
 
+
+def test_partitioned_slice_reload_rewrites_only_its_partition(spark, ctx):
     rows = [(1, "BR01", "x"), (2, "BR01", "y"), (3, "BR02", "z"), (4, None, "n")]
     ctx.lake.create("p", spark.createDataFrame(rows, "id bigint, code string, v string"), partition_by=["code"])
-    location = ctx.lake.table_location("p").replace("file:", "")
-    other = sorted(os.listdir(os.path.join(location, "code=BR02")))
+    other = files_of(ctx, "p", "code=BR02")
     spark.createDataFrame([(5, "BR01", "new")], "id bigint, code string, v string").createOrReplaceTempView("p_src")
     step = {"query": "SELECT * FROM p_src", "target_table": "p", "mode": "replace_slice",
             "fields": [{"id": "code", "type": "TEXT", "isPk": True}], "parameters": {"code": "BR01"}}
@@ -153,18 +155,15 @@ def test_partitioned_slice_reload_rewrites_only_its_partition(spark, ctx):
     assert result.succeeded, result.error
     got = sorted((r.id, r.code, r.v) for r in ctx.lake.read("p").collect())
     assert got == [(3, "BR02", "z"), (4, None, "n"), (5, "BR01", "new")]
-    assert sorted(os.listdir(os.path.join(location, "code=BR02"))) == other
+    assert files_of(ctx, "p", "code=BR02") == other
 
 
 def test_partitioned_upsert_touches_only_affected_partitions_and_matches_full_rewrite(spark, ctx):
-    import os
-
     rows = [(1, 10, "d1", "a"), (2, 11, "d1", "b"), (3, 12, "d2", "c"), (4, 13, "d3", "d"), (5, None, "d3", "n")]
     schema = "sk bigint, id bigint, day string, v string"
     ctx.lake.create("pu", spark.createDataFrame(rows, schema), generated_key="sk", partition_by=["day"])
     ctx.lake.create("fu", spark.createDataFrame(rows, schema), generated_key="sk")
-    location = ctx.lake.table_location("pu").replace("file:", "")
-    untouched = sorted(os.listdir(os.path.join(location, "day=d3")))
+    untouched = files_of(ctx, "pu", "day=d3")
     # id 12 moves from d2 to d1 (d2 becomes empty); id 10 updates in place; id 20 is new in d4.
     src = spark.createDataFrame([(10, "d1", "A"), (12, "d1", "C"), (20, "d4", "N")], "id bigint, day string, v string")
     from tideload.plans.runner import LakeTarget
@@ -182,10 +181,8 @@ def test_partitioned_upsert_touches_only_affected_partitions_and_matches_full_re
     )
     sks = [r.sk for r in ctx.lake.read("pu").collect()]
     assert len(set(sks)) == len(sks)
-    assert sorted(os.listdir(os.path.join(location, "day=d3"))) == untouched
-    assert not os.path.exists(os.path.join(location, "day=d2")) or not [
-        f for f in os.listdir(os.path.join(location, "day=d2")) if f.endswith(".parquet")
-    ]
+    assert files_of(ctx, "pu", "day=d3") == untouched
+    assert not files_of(ctx, "pu", "day=d2")
 
 
 def test_jdbc_append_creates_a_missing_table(spark):
@@ -237,6 +234,7 @@ def test_nan_with_null_is_not_an_all_null_row(spark):
 def test_repeated_rewrites_keep_only_recent_versions_of_this_run(spark, ctx):
     import os
 
+    ctx.lake.retain_hours = 0
     ctx.lake.create("vt", spark.createDataFrame([(0,)], "n bigint"))
     root = ctx.lake.location().replace("file:", "")
     for i in range(1, 6):

@@ -4,6 +4,9 @@ import pytest
 from tests import plain_decoder as P
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from pyspark.sql import functions as F
+
+from tideload.functions.jobspec import job_map
 from tideload.reports import messages as M
 
 CASES = [
@@ -162,3 +165,15 @@ def test_runs_match_messages_as_of_start_time(spark):
             want[key] = max(want.get(key, 0.0), 1.0 if r.outcome == "failure" else 0.0)
     got = {(r.process_id, r.msg_ts): r.label for r in labelled_runs(spark.read.parquet(f"{d}/process_log.parquet"), feats).collect()}
     assert got == want
+
+
+def test_numbers_keep_their_exact_digits(spark):
+    text = r'''{"a": 1.10, "b":1e5,"c": -0.12345678901234567890, "d": "x\\\" 1.50, \\", "e\"2.0": [1.0, "3.0", {"f": 7.70}],
+               "g": 1234567890123456789, "h": "éé 2.50", "i": null, "j": true, "k": {"id": 5.0, "t": "u\" 6.0"}, "l": 1E+2}'''
+    bad = ['{"a": 1.10, "b": 01.5}', '{"a": 1.2.3}', '{"a": 1.5} 2', "[1.5]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([text, *bad])], "i int, t string")
+    job, *others = [r.m for r in rows.orderBy("i").select(job_map(F.col("t")).alias("m")).collect()]
+    assert job == {
+        "a": "1.10", "b": "1e5", "c": "-0.12345678901234567890", "d": 'x\\" 1.50, \\', 'e"2.0': '[1.0,"3.0",{"f":7.70}]',
+        "g": "1234567890123456789", "h": "éé 2.50", "i": None, "j": "true", "k": '{"id":5.0,"t":"u\\" 6.0"}', "l": "1E+2"}
+    assert others == [None] * 4

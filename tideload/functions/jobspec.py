@@ -2,14 +2,14 @@
 
 A job is a flat JSON object.  Step ``N`` is spread over keys that start with
 ``N-``: ``N-source`` and ``N-target`` (profile names), ``N-query``,
-``N-target-table``, ``N-mode``, ``N-order-by``, field objects ``N-field-<k>``,
+``N-target-table``, ``N-mode``, ``N-order-by``, ``N-declared-types``, field objects ``N-field-<k>``,
 parameters ``N-parameter-<field>`` and hook lists ``N-pre-query-K`` /
 ``N-post-query-K``.  Steps count up from 0 and end at the first step whose
 source or target profile is missing, empty or ``null`` in any case; hook
 lists end at the first missing or empty statement.
 
 The object is parsed once into ``map<string,string>``: scalar values keep
-their exact JSON text (a 19-digit number keeps every digit), nested objects
+their exact JSON text (``1.10`` and a 19-digit number keep every digit), nested objects
 stay JSON text in document order, and anything that is not a JSON object
 (truncated text, text after the object, single quotes, arrays, scalars,
 ``null``) parses to NULL.  Of a repeated key, the last value counts.  Step and
@@ -46,15 +46,42 @@ FIELDS_TYPE = T.ArrayType(FIELD_TYPE)
 
 def job_map(value: Column) -> Column:
     """Parse job text to ``map<string,string>``; NULL unless it is a JSON object."""
+    job = _object(value)
+    # The parser writes fractions and exponents anew.  Where there are any, it judges the text as it is,
+    # and the values come from the text with its numbers as strings.
+    exact = F.transform_values(_object(_numbers_as_text(value)), lambda _, v: _as_written(v))
+    job = F.when(job.isNotNull() & value.rlike(r"[:,\[]\s*-?[0-9]+[.eE]"), exact).otherwise(job)
+    repeats = F.size(F.array_distinct(F.map_keys(job))) < F.size(job)
+    return F.when(repeats, _last_of_each_key(job)).otherwise(job)
+
+
+def _object(text: Column) -> Column:
     # As the only item of an array: text after the object then makes the whole malformed.
     items = F.from_json(
-        F.concat(F.lit("["), value, F.lit("]")),
+        F.concat(F.lit("["), text, F.lit("]")),
         T.ArrayType(T.MapType(T.StringType(), T.StringType())),
         {"allowSingleQuotes": "false"},
     )
-    job = F.when(F.size(items) == 1, items[0])
-    repeats = F.size(F.array_distinct(F.map_keys(job))) < F.size(job)
-    return F.when(repeats, _last_of_each_key(job)).otherwise(job)
+    return F.when(F.size(items) == 1, items[0])
+
+
+#: Characters that JSON text never holds as they are: they mark numbers and stand for escaped signs.
+_NUMBER_MARK, _QUOTE, _BACKSLASH = "\x01", "\x02", "\x03"
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """JSON text with every number outside strings as a marked string."""
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    # Each match starts where the last one ended and skips whole strings.
+    marked = F.regexp_replace(
+        plain, r'\G([^"0-9-]*+(?:"[^"]*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)', r'$1"\\u0001$2"')
+    return F.replace(F.replace(marked, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+
+
+def _as_written(value: Column) -> Column:
+    """A value with its marked numbers, its own or those of a nested object, as they were written."""
+    nested = F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1")
+    return F.when(value.startswith(_NUMBER_MARK), F.substring(value, 2, 1 << 30)).otherwise(nested)
 
 
 def _last_of_each_key(job: Column) -> Column:
@@ -186,6 +213,7 @@ def explode_steps(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
         _get(job, _step_key(s, "-target-table")).alias("target_table"),
         _get(job, _step_key(s, "-mode")).alias("mode"),
         _get(job, _step_key(s, "-order-by")).alias("order_by"),
+        _get(job, _step_key(s, "-declared-types")).alias("typed"),
         step_fields(job, s).alias("fields"),
         step_parameters(job, s).alias("parameters"),
         _list_until_empty(job, s, "pre-query").alias("pre_queries"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideload.functions import logtext as L
+from tideload.functions.jobspec import JOB_KEY_PREFIX
 from tideload.io import read_table
 from tideload.operators.mapping import Field
 from tideload.operators.merge import latest_per_key
@@ -22,6 +23,7 @@ from tideload.plans.runner import LakeTarget, LoadContext, run_job_text
 from tideload.plans.steps import job_text
 from tideload.settings import new_namespace, new_work_dir
 from tideload.sinks.lake import LakeCatalog
+from tideload.streaming.loader import TriggeredLoader
 
 MART = "mart_postings"
 SHARED = "posting_id, account_no, branch_code, business_date, amount, currency, status, memo"
@@ -408,6 +410,57 @@ def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(ctx)
 
 
+def typed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart rows in a new table of the types their job declares; rows with a value that doesn't fit are set aside.
+
+    They go, unchanged and with the names of the misfitting fields, to ``typed_postings_rejected_rows``.
+    """
+    ctx = lake_context(spark, tables_dir, "typed_load_job", inputs=("load_target",))
+    job = job_text("typed-1", [{
+        "query": "SELECT * FROM load_target",
+        "target_table": "typed_postings",
+        "mode": "append",
+        "declared_types": True,
+        "fields": [
+            {"id": "posting_sk", "targetField": "record_no", "type": "TEXT"},
+            {"id": "load_process_id", "targetField": "process_no", "type": "INTEGER"},
+            {"id": "amount", "targetField": "amount", "type": "NUMERIC"},
+            {"id": "loaded_at", "targetField": "load_day", "type": "DATE"},
+        ],
+    }])
+    _require(run_job_text(ctx, job))
+    return ctx.lake.read("typed_postings")
+
+# Mart rows whose process id is NULL or a 32-bit whole number, in the declared types.
+TYPED_LOAD_JOB_SQL = r"""
+SELECT CAST(posting_sk AS VARCHAR) AS record_no,
+       TRY_CAST(trim(load_process_id, E' \t\r\n') AS INTEGER) AS process_no,
+       amount, CAST(loaded_at AS DATE) AS load_day
+FROM load_target
+WHERE load_process_id IS NULL
+   OR regexp_full_match(load_process_id, '[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*')
+      AND TRY_CAST(trim(load_process_id, E' \t\r\n') AS INTEGER) IS NOT NULL
+"""
+
+
+def append_batches(ctx: LoadContext, view: str, batch_column: str, table: str) -> None:
+    """Append every batch of a view to a table as a job of its own, each exactly once.
+
+    Batches follow their ids, NULL first.  A loader that died is replaced by calling this again: the
+    ledger names the jobs that are done, and the table itself the one that was written last.
+    """
+    spark, rows = ctx.spark, ctx.spark.table(view)
+    if not ctx.lake.exists(table):
+        ctx.lake.create(table, rows.limit(0), versioned=True)
+    batches = [r[0] for r in rows.select(batch_column).distinct().orderBy(F.asc_nulls_first(batch_column)).collect()]
+    jobs = []
+    for offset, batch in enumerate(batches):
+        value = "NULL" if batch is None else str(batch)
+        step = {"query": f"SELECT * FROM {view} WHERE {batch_column} <=> {value}", "target_table": table, "mode": "append"}
+        jobs.append((JOB_KEY_PREFIX, f"batches-of-{view}", 0, offset, job_text(f"batch-{value}", [step])))
+    TriggeredLoader(ctx).process(spark.createDataFrame(jobs, "msg_key string, topic string, partition int, offset long, value string"))
+
+
 def multi_step_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two chained steps: reload the open orders slice of a fact table, then summarise it per customer.
 

@@ -97,6 +97,49 @@ def cast_declared(df: DataFrame, fields: list[Field], lenient: bool = False) ->
     return df.select(*cols)
 
 
+#: How text spells a value of a declared type, white space around it aside.
+_SPELLED = {
+    "INTEGER": r"[+-]?[0-9]+",
+    "NUMERIC": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(NaN|Infinity)",
+    "DATE": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
+
+def _typed_value(col: Column, have: T.DataType, name: str) -> tuple[Column, Column]:
+    """The value in its declared type, and whether it fits there; NULL fits every type."""
+    want = declared_type(name)
+    if isinstance(want, T.StringType):
+        return col.cast(want), F.lit(True)
+    if isinstance(have, T.StringType):
+        text = F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+        value = F.when(text.rlike(rf"\A({_SPELLED[name]})\z"), text).try_cast(want)
+    elif isinstance(want, T.DateType) and isinstance(have, T.TimestampType):
+        value = utc_day(col)
+    else:
+        value = col.try_cast(want)
+        if isinstance(want, T.IntegerType) and not isinstance(have, T.IntegralType):
+            value = F.when(value == col, value)
+    return value, col.isNull() | value.isNotNull()
+
+
+def split_by_type(df: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
+    """Mapped rows whose fields all fit their declared types, in those types; and the others, unchanged.
+
+    The others carry ``misfit``, the names of the fields that didn't fit.  Text fits INTEGER if it is
+    digits after an optional sign and lies in the 32-bit range.  A timestamp's DATE is its UTC day.
+    """
+    names = {f.target.lower(): f.type for f in fields if not f.auto_incr and f.type}
+    typed, fits = [], {}
+    for f in df.schema.fields:
+        col = F.col(f"`{f.name}`")
+        if f.name.lower() in names:
+            col, fits[f.name] = _typed_value(col, f.dataType, names[f.name.lower()])
+        typed.append(col.alias(f.name))
+    misfit = F.filter(F.array(*[F.when(~fit, F.lit(name)) for name, fit in fits.items()]), lambda n: n.isNotNull())
+    all_fit = reduce(and_, fits.values(), F.lit(True))
+    return df.filter(all_fit).select(*typed), df.filter(~all_fit).withColumn("misfit", misfit)
+
+
 def not_all_null(columns: list[str]) -> Column:
     """True when at least one of the columns is not NULL (NaN and empty text are values)."""
     return reduce(or_, [F.col(f"`{c}`").isNotNull() for c in columns])

@@ -3,12 +3,13 @@
 Events are control-plane facts (a few per step).  They are appended to the log
 table before each write to a target and when the job ends, so a run that
 crashes leaves a trace.  Each row keeps its own event time; times never decrease
-within a run.
+within a run.  A log table in a database gets each event when it happens.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,9 +23,16 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+#: The log table of a database, unless another is named.
+DATABASE_LOG_TABLE = "CMN_INTEGRATION_PROCESS_LOG"
+
+
 class ProcessLog:
-    def __init__(self, process_id: str):
+    """Events of one run; ``write`` stores an event at once, otherwise they wait to be appended."""
+
+    def __init__(self, process_id: str, write: Callable[[tuple], None] | None = None):
         self.process_id = process_id
+        self.write = write
         self.rows: list[tuple] = []
         self.written = 0
 
@@ -37,6 +45,9 @@ class ProcessLog:
     def event(self, text: str) -> None:
         """Record an event now."""
         self.rows.append((self.process_id, text, self._now()))
+        if self.write is not None:
+            self.write(self.rows[-1])
+            self.written = len(self.rows)
 
     def texts(self) -> list[str]:
         return [r[1] for r in self.rows]

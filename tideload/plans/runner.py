@@ -12,6 +12,8 @@ Rules a run keeps:
    table, the touched partitions of a partitioned one, one transaction for a
    JDBC table.
 4. Every event is logged in order with its own time (:mod:`tideload.functions.logtext`).
+5. A versioned Spark table keeps the last step that changed it with its data.  If the job
+   dies before the step is recorded, running it again finds it done and changes nothing.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from pyspark.sql import functions as F
 
 from tideload.files import remove_own
 from tideload.functions import logtext as L
-from tideload.operators.mapping import map_columns
+from tideload.operators.mapping import Field, map_columns, split_by_type
 from tideload.operators.keys import next_key_start
 from tideload.operators.merge import latest_per_key, upsert
 from tideload.operators.slices import replace_slice, slice_predicate, slice_values
-from tideload.plans.audit import ProcessLog
+from tideload.plans.audit import DATABASE_LOG_TABLE, ProcessLog
 from tideload.plans.profiles import Profile
 from tideload.plans.steps import MODES, DecodedJob, Step, decode_job_text
 from tideload.sinks.lake import LakeCatalog
@@ -51,6 +53,13 @@ class LakeTarget:
     def __init__(self, lake: LakeCatalog, reject_suffix: str = "_rejected_keys"):
         self.lake = lake
         self.reject_suffix = reject_suffix
+        #: Id and source rows of the step that is writing; a versioned table keeps them with its data.
+        self.step: tuple[str, int] | None = None
+
+    def rows_of_step(self, table: str | None, step_id: str) -> int | None:
+        """Source rows of a step whose write the table already holds, else None."""
+        versioned = self.lake.versioned(table) if table else None
+        return versioned.rows_of_step(step_id) if versioned else None
 
     def execute(self, statement: str) -> None:
         self.lake.sql(statement)
@@ -59,7 +68,7 @@ class LakeTarget:
         return self.lake.read(table).schema if self.lake.exists(table) else None
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.lake.append(table, rows)
+        self.lake.append(table, rows, self.step)
 
     def prepare_slice(self, table: str, fields, parameters):
         schema = self.schema(table)
@@ -84,9 +93,9 @@ class LakeTarget:
             in_partition = reduce(and_, [F.col(f"`{p}`") == by_lower[p.lower()] for p in parts])
             if aligned.filter(~F.coalesce(in_partition, F.lit(False))).isEmpty():
                 kept = current.filter(in_partition).filter(~F.coalesce(predicate, F.lit(False)))
-                self.lake.overwrite_partitions(table, kept.unionByName(aligned), aligned=True)
+                self.lake.overwrite_partitions(table, kept.unionByName(aligned), aligned=True, step=self.step)
                 return
-        self.lake.rewrite(table, replace_slice(current, predicate, aligned))
+        self.lake.rewrite(table, replace_slice(current, predicate, aligned), self.step)
 
     def upsert(self, table: str, winners: DataFrame, keys: list[str]) -> None:
         if not self.lake.exists(table):
@@ -96,7 +105,7 @@ class LakeTarget:
         key_col = self.lake.generated_key(table)
         parts = self.lake.partition_columns(table)
         if not parts:
-            self.lake.rewrite(table, upsert(current, winners, keys, key_col=key_col))
+            self.lake.rewrite(table, upsert(current, winners, keys, key_col=key_col), self.step)
             return
         self._upsert_partitions(table, current, winners, keys, key_col, parts)
 
@@ -104,9 +113,8 @@ class LakeTarget:
         """Upsert touching only the partitions that hold a matched key or receive a winner.
 
         The partition list is metadata (one row per partition) and becomes a
-        static filter, so only those partitions are read; they are merged and
-        overwritten with dynamic partition overwrite, and a partition left
-        without rows (its rows moved to another partition) is dropped.
+        static filter, so only those partitions are read, merged and replaced.
+        A partition left without rows (they moved to another one) goes.
         """
         types = {f.name: f.dataType for f in current.schema.fields}
         touched = current.join(winners.select(*keys), on=keys, how="left_semi").select(*parts)
@@ -127,11 +135,8 @@ class LakeTarget:
         merged = upsert(subset, winners, keys, key_col=key_col, key_start=start)
         staged_path = f"{self.lake.location()}/_upsert_{uuid.uuid4().hex[:12]}"
         merged.write.parquet(staged_path)
-        staged = self.lake.spark.read.parquet(staged_path)
-        present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-        self.lake.overwrite_partitions(table, staged, aligned=True)
-        emptied = [spec for spec in affected if tuple(spec[p] for p in parts) not in present]
-        self.lake.drop_partitions(table, emptied)
+        staged = self.lake.spark.read.schema(merged.schema).parquet(staged_path)
+        self.lake.overwrite_partitions(table, staged, aligned=True, emptied=affected, step=self.step)
         remove_own(self.lake.spark, staged_path)
 
     def reject(self, table: str, rows: DataFrame) -> None:
@@ -149,7 +154,11 @@ class JobResult:
 
 @dataclass
 class LoadContext:
-    """What a job needs to run: profiles, the lake namespace, a staging folder and JDBC hooks."""
+    """What a job needs to run: profiles, the lake namespace, a staging folder and JDBC hooks.
+
+    With ``log_profile``, events go one by one to that database's ``log_table``, over a connection of
+    their own, so a running or crashed job can be followed there.
+    """
 
     spark: SparkSession
     profiles: dict[str, Profile]
@@ -160,6 +169,19 @@ class LoadContext:
     jdbc_write_options: dict = field(default_factory=dict)
     targets: dict = field(default_factory=dict)
     drivers: dict = field(default_factory=dict)
+    log_profile: str | None = None
+
+    def new_log(self, process_id: str) -> ProcessLog:
+        if self.log_profile is None:
+            return ProcessLog(process_id)
+        if "log" not in self.targets:
+            from tideload.sinks.jdbc import JdbcTarget
+
+            self.targets["log"] = JdbcTarget(self.spark, self.profile(self.log_profile))
+        database = self.targets["log"]
+        table = DATABASE_LOG_TABLE if self.log_table in (None, "process_log") else self.log_table
+        statement = f"INSERT INTO {table} (process_id, log, as_on) VALUES (?, ?, ?)"
+        return ProcessLog(process_id, lambda row: database.execute(statement, row))
 
     def profile(self, name: str) -> Profile:
         if name not in self.profiles:
@@ -190,12 +212,15 @@ class LoadContext:
                 self.targets[profile.name] = JdbcTarget(self.spark, profile, self.work_dir, self.jdbc_write_options)
         return self.targets[profile.name]
 
-    def read_source(self, profile: Profile, query: str) -> DataFrame:
+    def read_source(self, profile: Profile, query: str, fields: list[Field]) -> DataFrame:
+        """The step's mapped rows; a database evaluates the field list itself, in its own dialect."""
         if profile.is_lake:
-            return self.lake.sql(query)
-        from tideload.sources.jdbc import read_query
+            return map_columns(self.lake.sql(query), fields)
+        from tideload.sources.jdbc import mapped_query, read_query
 
-        return read_query(self.spark, profile.jdbc_options(), query, **self.jdbc_read_options)
+        mapped = mapped_query(query, fields, profile.family)
+        rows = read_query(self.spark, profile.jdbc_options(), mapped, **self.jdbc_read_options)
+        return rows if mapped != query else map_columns(rows, fields)
 
     def redact(self, text: str) -> str:
         """Remove profile passwords from text bound for the log."""
@@ -213,7 +238,7 @@ class LoadContext:
 
     def write_log(self, log: ProcessLog) -> None:
         """Append the events that the log table does not hold yet."""
-        if self.log_table and len(log.rows) > log.written:
+        if self.log_table and log.write is None and len(log.rows) > log.written:
             self.lake.append(self.log_table, log.waiting(self.spark))
             log.written = len(log.rows)
 
@@ -235,6 +260,12 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
     i = step.index
     source_profile, target_profile = ctx.profile(step.source), ctx.profile(step.target)
     target = ctx.target(target_profile)
+    table = step.target_table and target_profile.write_table(step.target_table)
+    if isinstance(target, LakeTarget) and step.step_id:
+        done = target.rows_of_step(table, step.step_id)
+        if done is not None:
+            _run_post_queries(step, target, log)
+            return done
     for k, statement in enumerate(step.pre_queries):
         log.event(L.PRE_QUERY.format(step=i, k=k))
         target.execute(statement)
@@ -244,7 +275,6 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
         raise StepError(f"unknown write mode {mode!r}")
     if not step.query:
         raise StepError(f"step {i} has no query")
-    table = step.target_table and target_profile.write_table(step.target_table)
     predicate = None
     if mode == "replace_slice":
         if not table:
@@ -253,7 +283,7 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
     keys = _key_fields(step)
     if mode == "upsert" and not keys:
         raise StepError("an upsert needs at least one key field")
-    source = map_columns(ctx.read_source(source_profile, step.query), step.fields)
+    source = ctx.read_source(source_profile, step.query, step.fields)
     log.event(L.FETCHING.format(step=i))
 
     staged_path = ctx.new_stage_path()
@@ -267,6 +297,11 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
         if not table:
             raise StepError(f"step {i} has no target table")
         staged = ctx.spark.read.schema(source.schema).parquet(staged_path)
+        if isinstance(target, LakeTarget):
+            target.step = (step.step_id, n) if step.step_id else None
+        if step.typed:
+            staged, misfits = split_by_type(staged, step.fields)
+            ctx.lake.append(step.target_table + "_rejected_rows", misfits)
         log.event(L.LOADING.format(step=i))
         if mode == "replace_slice":
             log.event(L.DELETING)
@@ -279,10 +314,14 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
             _check_columns(target, table, staged, step.order_by)
             target.upsert(table, _winners(target, table, staged, keys, step.order_by), keys)
     remove_own(ctx.spark, staged_path)
+    _run_post_queries(step, target, log)
+    return n
+
+
+def _run_post_queries(step: Step, target, log: ProcessLog) -> None:
     for k, statement in enumerate(step.post_queries):
         log.event(L.POST_QUERY.format(k=k))
         target.execute(statement)
-    return n
 
 
 def _check_columns(target, table: str, staged: DataFrame, order_by: str | None) -> None:
@@ -316,7 +355,7 @@ def run_steps(
     on_step_done: Callable[[Step, int], None] | None = None,
 ) -> JobResult:
     """Run a job's steps in order under one process id, logging every event."""
-    log = ProcessLog(process_id)
+    log = ctx.new_log(process_id)
     result = JobResult(process_id, True, None, log)
     try:
         log.event(L.STARTED.format(pid=process_id))
@@ -345,7 +384,7 @@ def run_job(ctx: LoadContext, job: DecodedJob, on_step_done=None) -> JobResult:
     """Run a decoded job; a rejected job logs its failure (when it has a process id) and raises."""
     if job.reason:
         if job.process_id is not None:
-            log = ProcessLog(job.process_id)
+            log = ctx.new_log(job.process_id)
             log.event(L.FAILURE.format(message=f"rejected job: {job.reason}"))
             ctx.write_log(log)
         raise JobRejected(job.reason)

@@ -28,12 +28,18 @@ class Step:
     target_table: str | None = None
     mode: str | None = None
     order_by: str | None = None
+    typed: bool = False
     fields: list[Field] = field(default_factory=list)
     parameters: dict[str, str] = field(default_factory=dict)
     pre_queries: list[str] = field(default_factory=list)
     post_queries: list[str] = field(default_factory=list)
     message: tuple | None = None
 
+    @property
+    def step_id(self) -> str | None:
+        """The step's place in its topic, which names it across restarts; None for a job outside a topic."""
+        return None if self.message is None else "/".join(str(v) for v in (*self.message, self.index))
+
     @staticmethod
     def from_row(row) -> "Step":
         d = row.asDict()
@@ -47,6 +53,7 @@ class Step:
             target_table=d["target_table"],
             mode=d["mode"],
             order_by=d["order_by"],
+            typed=d["typed"] == "true",
             fields=fields_from_specs(d["fields"]),
             parameters=dict(d["parameters"] or {}),
             pre_queries=list(d["pre_queries"] or []),
@@ -105,7 +112,7 @@ def decode_job_text(spark: SparkSession, text: str) -> DecodedJob:
 
 def job_text(process_id: str, steps: list[dict]) -> str:
     """Build job JSON from step dicts (keys: source, target, query, target_table, mode,
-    order_by, fields, parameters, pre_queries, post_queries)."""
+    order_by, declared_types, fields, parameters, pre_queries, post_queries)."""
     import json
 
     job: dict = {"process_id": process_id}
@@ -113,7 +120,7 @@ def job_text(process_id: str, steps: list[dict]) -> str:
         job[f"{i}-source"] = s.get("source", "lake")
         job[f"{i}-target"] = s.get("target", "lake")
         job[f"{i}-query"] = s["query"]
-        for key in ("target_table", "mode", "order_by"):
+        for key in ("target_table", "mode", "order_by", "declared_types"):
             if s.get(key) is not None:
                 job[f"{i}-{key.replace('_', '-')}"] = s[key]
         for k, f in enumerate(s.get("fields", [])):

@@ -52,6 +52,9 @@ class JdbcConnection:
                 stmt.setBigDecimal(i, jvm.java.math.BigDecimal(str(v)))
             elif isinstance(v, float):
                 stmt.setDouble(i, v)
+            elif isinstance(v, dt.datetime):
+                moment = jvm.java.time.Instant.ofEpochSecond(int(v.timestamp()), v.microsecond * 1000)
+                stmt.setTimestamp(i, getattr(jvm.java.sql.Timestamp, "from")(moment))
             elif isinstance(v, dt.date):
                 stmt.setDate(i, jvm.java.sql.Date.valueOf(v.isoformat()))
             else:

@@ -11,8 +11,12 @@ address them by bare name.  Writes come in three kinds:
   fresh folder and then points the table at it with ``ALTER TABLE ... SET
   LOCATION``: one catalog update is the commit, and a failed write leaves the
   table as it was.
-* **partition overwrite** replaces only the partitions present in the new
-  rows (dynamic partition overwrite), for tables partitioned by the slice.
+* **partition overwrite** replaces only the partitions present in the new rows.
+
+Tables created here with partitions, or as versioned, change by one catalog
+update whatever the kind of write (:mod:`tideload.sinks.versions`).  Partitioned
+tables created elsewhere are overwritten by Spark's own commit, one partition
+after another.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from __future__ import annotations
 import contextlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,7 @@ from pyspark.sql import types as T
 
 from tideload.files import remove_own
 from tideload.operators.keys import next_key_start, with_new_keys
+from tideload.sinks.versions import VersionedTable
 
 GENERATED_KEY_PROPERTY = "tideload.generated_key"
 
@@ -46,7 +52,7 @@ class LakeCatalog:
         self.database = database
         self.retain_hours = retain_hours
         self._current: dict[str, str] = {}
-        self._replaced: list[tuple[float, str]] = []
+        self._replaced: list[tuple[float, Callable[[], object]]] = []
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -83,12 +89,16 @@ class LakeCatalog:
         ).collect()
         return rows[0].data_type
 
+    def properties(self, name: str) -> dict[str, str]:
+        return {p.key: p.value for p in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+
     def generated_key(self, name: str) -> str | None:
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        for p in props:
-            if p.key == GENERATED_KEY_PROPERTY:
-                return p.value
-        return None
+        return self.properties(name).get(GENERATED_KEY_PROPERTY)
+
+    def versioned(self, name: str) -> VersionedTable | None:
+        """The table as one whose changes are single commits, if it was created so."""
+        table = VersionedTable(self, name)
+        return table if table.version else None
 
     def create(
         self,
@@ -96,12 +106,14 @@ class LakeCatalog:
         rows: DataFrame,
         generated_key: str | None = None,
         partition_by: list[str] | None = None,
+        versioned: bool = False,
     ) -> None:
-        """Create the table from ``rows`` (schema and content)."""
-        writer = rows.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+        """Create the table from ``rows`` (schema and content); a partitioned one is versioned."""
+        if partition_by or versioned:
+            properties = {GENERATED_KEY_PROPERTY: generated_key} if generated_key else {}
+            VersionedTable(self, name).create(rows, partition_by or [], properties)
+            return
+        rows.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(name))
         if generated_key:
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{GENERATED_KEY_PROPERTY}' = '{generated_key}')"
@@ -135,14 +147,20 @@ class LakeCatalog:
             out = with_new_keys(out, key, next_key_start(target, key)).select(*target.columns)
         return out
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows (creating the table from them when it does not exist)."""
+    def append(self, name: str, rows: DataFrame, step: tuple[str, int] | None = None) -> None:
+        """Append rows (creating the table from them when it does not exist).
+
+        A versioned table keeps ``step``, the loading step's id and row count, with them.
+        """
         if not self.exists(name):
             self.create(name, rows)
             return
+        if table := self.versioned(name):
+            table.change(self.align(name, rows), step=step)
+            return
         self.align(name, rows).write.insertInto(self.qualified(name))
 
-    def rewrite(self, name: str, content: DataFrame) -> None:
+    def rewrite(self, name: str, content: DataFrame, step: tuple[str, int] | None = None) -> None:
         """Replace the table's content.
 
         An unpartitioned table gets a new version folder and is repointed to it:
@@ -150,6 +168,9 @@ class LakeCatalog:
         partition layout: the new content is staged, the partitions it has are
         overwritten, and partitions it no longer has are dropped.
         """
+        if table := self.versioned(name):
+            table.change(content.select(*self.read(name).columns), "all", step)
+            return
         parts = self.partition_columns(name)
         if parts:
             self._rewrite_partitioned(name, content, parts)
@@ -165,12 +186,17 @@ class LakeCatalog:
 
         Folders written by other runs are never touched.
         """
-        now = time.monotonic()
         if name in self._current:
-            self._replaced.append((now, self._current[name]))
+            old = self._current[name]
+            self.retire(lambda: remove_own(self.spark, old))
         self._current[name] = new_location
+
+    def retire(self, remove: Callable[[], object]) -> None:
+        """Call ``remove`` once what it removes has been out of use for ``retain_hours``."""
+        now = time.monotonic()
+        self._replaced.append((now, remove))
         while self._replaced and now - self._replaced[0][0] > 3600 * self.retain_hours:
-            remove_own(self.spark, self._replaced.pop(0)[1])
+            self._replaced.pop(0)[1]()
 
     def _rewrite_partitioned(self, name: str, content: DataFrame, parts: list[str]) -> None:
         staged_path = f"{self.location()}/_rewrite_{uuid.uuid4().hex[:12]}"
@@ -183,6 +209,8 @@ class LakeCatalog:
         remove_own(self.spark, staged_path)
 
     def partition_columns(self, name: str) -> list[str]:
+        if table := self.versioned(name):
+            return table.partition_columns
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
 
     def drop_partitions(self, name: str, values: list[dict]) -> None:
@@ -190,9 +218,16 @@ class LakeCatalog:
             parts = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({parts})")
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, aligned: bool = False) -> None:
-        """Replace exactly the partitions present in ``rows``; other partitions keep their files."""
+    def overwrite_partitions(self, name: str, rows: DataFrame, aligned: bool = False, emptied: list[dict] | None = None,
+                             step: tuple[str, int] | None = None) -> None:
+        """Replace exactly the partitions present in ``rows``; other partitions keep their files.
+
+        Partitions in ``emptied`` go too, unless ``rows`` hold them.
+        """
         aligned = rows.select(*self.read(name).columns) if aligned else self.align(name, rows)
+        if table := self.versioned(name):
+            table.change(aligned, emptied or "same", step)
+            return
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(conf)
         self.spark.conf.set(conf, "dynamic")
@@ -200,6 +235,10 @@ class LakeCatalog:
             aligned.write.insertInto(self.qualified(name), overwrite=True)
         finally:
             self.spark.conf.set(conf, previous)
+        if emptied:
+            parts = list(emptied[0])
+            present = {tuple(r) for r in self.read(name).select(*parts).distinct().collect()}
+            self.drop_partitions(name, [spec for spec in emptied if tuple(spec.values()) not in present])
 
 
 def _sql_literal(value) -> str:

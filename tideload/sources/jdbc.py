@@ -15,6 +15,11 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideload.operators.mapping import Field, names_differ
+
+#: How a write family quotes a name; all others use double quotes.
+_QUOTES = {"mysql": "`"}
+
 
 def _reader(spark: SparkSession, options: Mapping[str, str], dbtable: str, fetchsize: int):
     return spark.read.format("jdbc").options(**options).option("dbtable", dbtable).option("fetchsize", str(fetchsize))
@@ -61,3 +66,18 @@ def read_query(
     for name, typ in (casts or {}).items():
         df = df.withColumn(name, F.col(name).cast(typ))
     return df
+
+
+def mapped_query(query: str, fields: list[Field], family: str = "other") -> str:
+    """The step's query with its field list as the select list, for the source database to evaluate.
+
+    A field's id is an expression in the database's own dialect: dividing whole numbers there may drop
+    the fraction, which Spark's division would keep.  Generated fields are neither read nor delivered.
+    A list that renames nothing leaves the query as it is.
+    """
+    if not fields or not names_differ(fields):
+        return query
+    quote = _QUOTES.get(family, '"')
+    listed = ", ".join(
+        f"{f.id} AS {quote}{f.target.replace(quote, 2 * quote)}{quote}" for f in fields if not f.auto_incr)
+    return f"SELECT {listed} FROM ({query}) src0"
