@@ -82,28 +82,35 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pooled(docs: DataFrame, vectors: np.ndarray, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, features``: mean and spread of each whole text's word vectors, and the log of its length.
-
-    Columns named in ``keep`` follow unchanged.
-    """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
-    fields = T.StructType([rows.schema["doc_id"], T.StructField("features", T.BinaryType()), *rows.schema[2:]])
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordRows()
+def pool(texts: pa.Array, vectors: np.ndarray, known: WordRows) -> np.ndarray:
+    """For each whole text the mean and spread of its word vectors and the log of its length; zeros without words."""
+    out = np.zeros((len(texts), 2 * DIMS + 1), np.float32)
+    for i, text in enumerate(texts):
+        rows = _word_rows(text.as_py(), known)
+        if len(rows):
+            own = vectors[rows]
+            out[i, :DIMS], out[i, DIMS:2 * DIMS], out[i, -1] = own.mean(0), own.std(0), np.log1p(len(rows))
+    return out
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of at most ``sample`` documents, those whose doc_ids have the least hashes."""
+    known = staged(labels, "known-labels")
+    # Only about as many labels as will be used go on: few enough to be sent to every task.
+    share = min(1.0, 1.2 * sample / max(known.count(), 1))
+    if share < 1:
+        known = staged(known.where(F.xxhash64("doc_id") < int((2 * share - 1) * (1 << 63))), "sampled-labels")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id").select("doc_id", "quality", "text")
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordRows()
         for batch in batches:
-            out = np.zeros((batch.num_rows, 2 * DIMS + 1), np.float32)
-            for i, text in enumerate(batch.column(1)):
-                rows = _word_rows(text.as_py(), known)
-                if len(rows):
-                    own = vectors[rows]
-                    out[i, :DIMS], out[i, DIMS:2 * DIMS], out[i, -1] = own.mean(0), own.std(0), np.log1p(len(rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r.tobytes() for r in out], pa.binary()), *batch.columns[2:]],
-                names=["doc_id", "features", *keep])
+            pooled = pa.array([r.tobytes() for r in pool(batch.column(2), vectors, words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pooled], names=["doc_id", "quality", "features"])
 
-    return rows.mapInArrow(pool, fields)
+    learned = texts.mapInArrow(features, "doc_id long, quality double, features binary").orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas()
+    return _matrix(learned["features"]) if len(learned) else np.empty((0, 2 * DIMS + 1)), learned["quality"].to_numpy()
 
 
 class TwoLayerNetwork:
@@ -163,19 +170,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
     has a score too.  Without any label, every score is 0.5.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
-    features = staged(pooled(docs, word_vectors(docs), keep), "document-vectors")
+    vectors = word_vectors(docs)
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("quality")).where(
-        ~held_out & F.col("quality").isNotNull())
-    learned = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-               .select("features", "quality").toPandas())
-    network = TwoLayerNetwork().fit(_matrix(learned["features"]), learned["quality"].to_numpy()) if len(learned) else None
+        ~held_out & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+    x, y = labelled_sample(docs, known, vectors, sample)
+    network = TwoLayerNetwork().fit(x, y) if len(y) else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordRows()
         for batch in batches:
-            x = _matrix(batch.column(1).to_pylist()) if batch.num_rows else np.empty((0, 2 * DIMS + 1))
-            scores = network.predict(x) if network else np.full(len(x), 0.5)
+            features = pool(batch.column(1), vectors, words).astype(float)
+            scores = network.predict(features) if network else np.full(len(features), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *batch.columns[2:]], names=["doc_id", "score", *keep])
 
-    fields = T.StructType([features.schema["doc_id"], T.StructField("score", T.DoubleType()), *features.schema[2:]])
-    return features.mapInArrow(score, fields).select(
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    fields = T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType()), *rows.schema[2:]])
+    return rows.mapInArrow(score, fields).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *keep)
