@@ -21,24 +21,19 @@ def _with_row_ids(docs: DataFrame) -> DataFrame:
     return staged(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_id")), "numbered-rows")
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of ``rows`` whose row_id is not among the rejected."""
-    return rows.join(rejected.select("row_id"), "row_id", "left_anti").select("document.*")
-
-
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the standard policy; an empty or null text fails it."""
-    # Written first: a filter pushed below the measurements would repeat them for every rule.
-    rows = staged(quality_rules.ledger(docs, keep="document").select("document", "failures"), "rule-ledger")
-    return rows.where(~quality_rules.rejected(quality_rules.STANDARD)).select("document.*")
+    # Asking for the row's number keeps the filter above the measurements, which it would repeat for every rule.
+    rows = quality_rules.ledger(docs, keep="document").select(
+        "document", "failures", F.monotonically_increasing_id().alias("number"))
+    return rows.where(~quality_rules.rejected(quality_rules.STANDARD) & (F.col("number") >= 0)).select("document.*")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the kept ones with labels, predicts to be good."""
-    rows = _with_row_ids(docs)
-    scored = quality_classifier.score_quality(
-        rows.select("document.doc_id", "document.text", "row_id"), read_table(spark, sf_dir, "labels"), keep=["row_id"])
-    return _without(rows, scored.where("predicted = 0"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    scored = quality_classifier.score_quality(rows, read_table(spark, sf_dir, "labels"), keep=["document"])
+    return scored.where("predicted = 1").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +44,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     doc_id = F.col("document.doc_id").cast("long")
     first = groups.join(rows.select("row_id", doc_id.alias("doc_id")), "row_id").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("least")).select("least.row_id")
-    return _without(rows, groups.join(first, "row_id", "left_anti"))
+    # Written, so that Spark knows how few they are before it decides whether to move the texts.
+    copies = staged(groups.join(first, "row_id", "left_anti").select("row_id"), "copies")
+    return rows.join(copies, "row_id", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
