@@ -1,7 +1,7 @@
 """Find licence wording in texts by templates with optional and replaceable regions.
 
-In a template, ``[...]`` holds words that may be missing and ``<name:n>`` stands for up to ``n``
-words of any kind.  All other words are mandatory.  Each template is compiled to an automaton over
+In a template, ``[...]`` holds words that may be missing, ``<name:n>`` stands for up to ``n`` words of
+any kind, and ``<#:n>`` for up to ``n`` numbers.  All other words are mandatory.  Each template is compiled to an automaton over
 words, which accepts a place in a text only if the mandatory wording there matches exactly.
 """
 
@@ -26,6 +26,7 @@ PHRASES = {
 TEMPLATES = {
     "gpl-2": ["gnu general public license [as published by the free software foundation] [either] version 2"],
     "gpl-3": ["gnu general public license [as published by the free software foundation] [either] version 3"],
+    "lgpl-2.1": ["gnu lesser general public license [as published by the free software foundation] [either] version 2 1"],
     "lgpl-3": ["gnu lesser general public license [as published by the free software foundation] [either] version 3"],
     "mpl-2": ["mozilla public license [v] [version] 2 0"],
     "mit": [
@@ -44,9 +45,19 @@ TEMPLATES = {
     ],
     "apache-2": ["licensed under the apache license version 2 0 [the license] [you may not use <file:6> except in "
                  "compliance with the license]"],
-    "cc-by-nc": ["creative commons attribution non commercial <version:4> license",
-                 "creative commons attribution noncommercial <version:4> license"],
-    "cc-by": ["creative commons attribution <version:3> international license"],
+    "cc-by": ["creative commons attribution <#:2> [international] [unported] [public] license"],
+    "cc-by-sa": ["creative commons attribution sharealike <#:2> [international] [unported] [public] license",
+                 "creative commons attribution share alike <#:2> [international] [unported] [public] license"],
+    "cc-by-nd": ["creative commons attribution noderivatives <#:2> [international] [unported] [public] license",
+                 "creative commons attribution no derivatives <#:2> [international] [unported] [public] license",
+                 "creative commons attribution noderivs <#:2> [international] [unported] [public] license"],
+    "cc-by-nc": ["creative commons attribution noncommercial <#:2> [international] [unported] [public] license",
+                 "creative commons attribution non commercial <#:2> [international] [unported] [public] license"],
+    "cc-by-nc-sa": ["creative commons attribution noncommercial sharealike <#:2> [international] [unported] [public] license",
+                    "creative commons attribution non commercial share alike <#:2> [international] [unported] [public] license"],
+    "cc-by-nc-nd": ["creative commons attribution noncommercial noderivatives <#:2> [international] [unported] [public] license",
+                    "creative commons attribution non commercial no derivatives <#:2> [international] [unported] [public] license",
+                    "creative commons attribution noncommercial noderivs <#:2> [international] [unported] [public] license"],
 }
 
 _NOT_IN_WORDS = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122))
@@ -56,7 +67,7 @@ _PARTS = re.compile(r"\[[^\]]*\]|<[^>:]*:\d+>|[^\s\[<]+")
 
 @dataclass
 class Automaton:
-    """States in a row: ``words[i]`` leads from ``i`` to ``i + 1`` (None: any word), ``skips[i]`` leads on for free."""
+    """States in a row: ``words[i]`` leads from ``i`` to ``i + 1`` (None: any word, ``#``: a number), ``skips[i]`` leads on for free."""
 
     label: str
     start: bytes
@@ -71,7 +82,8 @@ class Automaton:
                 end = at
             if at == len(text):
                 break
-            states = self._reached({s + 1 for s in states if s < len(self.words) and self.words[s] in (None, text[at])})
+            fitting = (None, text[at], b"#") if text[at].isdigit() else (None, text[at])
+            states = self._reached({s + 1 for s in states if s < len(self.words) and self.words[s] in fitting})
             at += 1
         return end
 
@@ -102,7 +114,7 @@ def compile_template(label: str, template: str) -> Automaton:
             most = int(part.rstrip(">").rpartition(":")[2])
             for k in range(most):
                 skips.setdefault(len(words) + k, []).append(len(words) + most)
-            words += [None] * most
+            words += [b"#" if part[1] == "#" else None] * most
         else:
             words.append(part.encode())
     start = b" ".join(w for w in words[:first or len(words)] if w)
@@ -116,9 +128,11 @@ def text_words(text: str | None) -> list[bytes]:
 
 def _places(line: bytes, phrase: bytes) -> Iterator[int]:
     """Word positions at which a phrase stands in a line of words with a space around each."""
-    phrase, at = b" " + phrase + b" ", -1
+    phrase, at, before, n_words = b" " + phrase + b" ", -1, 0, 0
     while (at := line.find(phrase, at + 1)) >= 0:
-        yield line.count(b" ", 0, at)
+        n_words += line.count(b" ", before, at)
+        before = at
+        yield n_words
 
 
 def license_matches(words: list[bytes], phrases: dict[str, str], automata: list[Automaton]) -> list[tuple]:
