@@ -18,7 +18,7 @@ CASES = [
     (M.partition_backlog, M.PARTITION_BACKLOG_SQL),
     (M.profile_write_mode, M.PROFILE_WRITE_MODE_SQL),
     (M.json_to_table, M.JSON_TO_TABLE_SQL),
-    (M.restart_pending_steps, M.RESTART_PENDING_STEPS_SQL),
+    (M.pending_steps, M.RESTART_PENDING_STEPS_SQL),
     (M.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
     (M.target_table_resolution, M.TARGET_TABLE_RESOLUTION_SQL),
     (M.rows_written_per_target, M.ROWS_WRITTEN_PER_TARGET_SQL),
@@ -85,7 +85,7 @@ def test_restart_pending_steps_matches_plain_decoder(spark, scale):
     for key, (pid, job) in P.steps(msgs).items():
         if P.reason(job) is None and key not in ledger:
             want[key] = pid
-    got = {(r.topic, r.partition, r.offset, r.step): r.process_id for r in M.restart_pending_steps(spark, data_dir(scale)).collect()}
+    got = {(r.topic, r.partition, r.offset, r.step): r.process_id for r in M.pending_steps(spark, data_dir(scale)).collect()}
     assert got == want
 
 

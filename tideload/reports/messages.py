@@ -142,7 +142,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("rejected_messages")
 
 
-def restart_pending_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pending_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid steps of runnable job messages that the step ledger does not record as finished."""
     c = job_candidates(read_table(spark, tables_dir, "job_messages"))
     runnable = c.filter(J.rejection_reason(F.col("job")).isNull())
