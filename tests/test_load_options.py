@@ -3,7 +3,7 @@
 import datetime as dt
 import uuid
 
-from tests.test_edge_cases import ctx  # noqa
+from tests.test_edge_cases import ctx
 from tideload.loads.jobs import append_batches
 from tideload.operators.mapping import Field, split_by_type
 from tideload.plans.audit import DATABASE_LOG_TABLE
