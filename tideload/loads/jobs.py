@@ -15,7 +15,7 @@ from tideload.functions import logtext as L
 from tideload.functions.jobspec import JOB_KEY_PREFIX
 from tideload.io import read_table
 from tideload.operators.mapping import Field
-from tideload.operators.merge import latest_per_key
+from tideload.operators.merge import latest_per_key, version_order
 from tideload.operators.slices import delete_slice as without_slice
 from tideload.operators.slices import slice_predicate
 from tideload.plans.profiles import Profile, profiles_from_table
@@ -493,3 +493,84 @@ def multi_step_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 MULTI_STEP_LOAD_SQL = """
 SELECT o_custkey AS customer_id, count(*) AS n_orders FROM orders WHERE o_orderstatus = 'O' GROUP BY o_custkey
 """
+
+
+def posting_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract in a history table: every version of a posting with the period in which it was valid."""
+    ctx = lake_context(spark, tables_dir, "posting_history_load", inputs=("load_source",))
+    job = job_text("history-1", [{
+        "query": f"SELECT {SHARED}, updated_at FROM load_source",
+        "target_table": "posting_history",
+        "mode": "history",
+        "order_by": "updated_at",
+        "fields": [{"id": "posting_id", "type": "INTEGER", "isPk": True}],
+    }])
+    _require(run_job_text(ctx, job))
+    return ctx.lake.read("posting_history").select(*SHARED.split(", "), "valid_from", "valid_to", "is_current")
+
+# Distinct versions, each valid until the next later time of its posting.
+POSTING_HISTORY_LOAD_SQL = f"""
+WITH v AS (SELECT DISTINCT {SHARED}, updated_at FROM load_source WHERE posting_id IS NOT NULL),
+t AS (SELECT posting_id, updated_at, lead(updated_at) OVER (PARTITION BY posting_id ORDER BY updated_at NULLS FIRST) AS valid_to
+      FROM (SELECT DISTINCT posting_id, updated_at FROM v))
+SELECT v.*, t.valid_to, t.valid_to IS NULL AS is_current
+FROM (SELECT {SHARED}, updated_at AS valid_from FROM v) v
+JOIN t ON v.posting_id = t.posting_id AND v.valid_from IS NOT DISTINCT FROM t.updated_at
+"""
+
+
+def slice_reload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch-day slices whose mart rows still differ from the latest source versions after all were reloaded."""
+    ctx = lake_context(spark, tables_dir, "slice_reload_drift", inputs=())
+    seed_mart(ctx, tables_dir, partition_by=["business_date"])
+    source, slices = read_table(spark, tables_dir, "load_source"), ["branch_code", "business_date"]
+    LakeTarget(ctx.lake).replace_slices(MART, source.select(*SHARED.split(", ")), slices)
+    return drift(ctx.lake.read(MART), source, "posting_id", "updated_at", SHARED.split(", "), slices)
+
+
+def drift(mart: DataFrame, source: DataFrame, key: str, order_col: str, columns: list[str], slices: list[str]) -> DataFrame:
+    """Per slice ``mart_rows``, ``stale_rows`` and ``missing_rows``, where either of the last two isn't 0.
+
+    A mart row is stale if the source has its key, but no latest version equal to it in ``columns``.  A latest
+    version is missing if no mart row equals it.  NULL equals NULL and NaN equals NaN.
+    """
+    keyed = source.where(F.col(key).isNotNull()).withColumn("version", version_order(order_col))
+    newest = keyed.groupBy(key).agg(F.max("version").alias("newest"))
+    no_version = F.lit(None).cast(keyed.schema["version"].dataType)
+    both = mart.select(*columns, F.lit(1).alias("n"), no_version.alias("version")).unionByName(
+        keyed.select(*columns, F.lit(0).alias("n"), "version"))
+    rows = both.groupBy(*columns).agg(F.sum("n").alias("n"), F.max("version").alias("version"))
+    latest = F.col("version").eqNullSafe(F.col("newest"))
+    known = F.col("newest").isNotNull()
+    return (
+        rows.join(newest, key, "left")
+        .groupBy(*slices)
+        .agg(
+            F.sum("n").alias("mart_rows"),
+            F.sum(F.when(known & ~latest, F.col("n")).otherwise(0)).alias("stale_rows"),
+            F.sum(F.when(known & latest & (F.col("n") == 0), 1).otherwise(0)).cast("bigint").alias("missing_rows"),
+        )
+        .where("stale_rows > 0 OR missing_rows > 0")
+    )
+
+# The mart after the reload of all slices, compared with each posting's latest versions.
+SLICE_RELOAD_DRIFT_SQL = f"""
+WITH m AS (
+  SELECT {SHARED} FROM load_target t WHERE NOT EXISTS (
+    SELECT 1 FROM load_source s WHERE s.branch_code = t.branch_code AND s.business_date = t.business_date)
+  UNION ALL SELECT {SHARED} FROM load_source WHERE branch_code IS NOT NULL AND business_date IS NOT NULL),
+latest AS (
+  SELECT DISTINCT {SHARED} FROM (
+    SELECT *, rank() OVER (PARTITION BY posting_id ORDER BY updated_at DESC NULLS LAST) AS place
+    FROM load_source WHERE posting_id IS NOT NULL) WHERE place = 1),
+marked AS (
+  SELECT branch_code, business_date, 1 AS mart, 0 AS missing,
+         (posting_id IN (SELECT posting_id FROM latest)
+          AND ({SHARED}) NOT IN (SELECT ({SHARED}) FROM latest))::INT AS stale
+  FROM m WHERE posting_id IS NOT NULL
+  UNION ALL SELECT branch_code, business_date, 1, 0, 0 FROM m WHERE posting_id IS NULL
+  UNION ALL SELECT branch_code, business_date, 0, 1, 0 FROM (SELECT * FROM latest EXCEPT SELECT * FROM m))
+SELECT branch_code, business_date, sum(mart)::BIGINT AS mart_rows, sum(stale)::BIGINT AS stale_rows,
+       sum(missing)::BIGINT AS missing_rows
+FROM marked GROUP BY ALL HAVING sum(stale) > 0 OR sum(missing) > 0
+"""

@@ -5,6 +5,9 @@ parameter and a parameter on a non-key field are ignored, and a job with no
 condition at all is an error rather than a whole-table delete.  Comparison is
 SQL equality, so NULL never matches: deleting a slice keeps rows with NULL in
 a slice column.
+
+:func:`replace_slices` does the same for any number of slices at once: those that
+the new rows hold.
 """
 
 from __future__ import annotations
@@ -83,3 +86,17 @@ def delete_slice(target: DataFrame, predicate: Column) -> DataFrame:
 def replace_slice(target: DataFrame, predicate: Column, rows: DataFrame) -> DataFrame:
     """Delete the slice and add ``rows`` (aligned to the target by name); rows outside the slice are added too."""
     return delete_slice(target, predicate).unionByName(rows)
+
+
+def in_a_slice(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows that belong to a slice: none of its columns is NULL."""
+    return rows.dropna(subset=keys)
+
+
+def replace_slices(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace every slice that ``rows`` hold, a slice being one combination of values of ``keys``.
+
+    Rows with a NULL in a slice column belong to no slice: the target's stay, and new ones are not added.
+    """
+    rows = in_a_slice(rows, keys)
+    return target.join(rows.select(*keys).distinct(), keys, "left_anti").select(*target.columns).unionByName(rows)

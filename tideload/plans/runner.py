@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from tideload.files import remove_own
 from tideload.functions import logtext as L
+from tideload.operators.history import PERIOD_COLUMNS, PERIOD_MONTH, changed_months, in_months, merge_versions, with_periods
 from tideload.operators.mapping import Field, map_columns, split_by_type
 from tideload.operators.keys import next_key_start
 from tideload.operators.merge import latest_per_key, upsert
-from tideload.operators.slices import replace_slice, slice_predicate, slice_values
+from tideload.operators.slices import in_a_slice, replace_slice, replace_slices, slice_predicate, slice_values
 from tideload.plans.audit import DATABASE_LOG_TABLE, ProcessLog
 from tideload.plans.profiles import Profile
 from tideload.plans.steps import MODES, DecodedJob, Step, decode_job_text
@@ -97,6 +98,38 @@ class LakeTarget:
                 return
         self.lake.rewrite(table, replace_slice(current, predicate, aligned), self.step)
 
+    def replace_slices(self, table: str, rows: DataFrame, keys: list[str]) -> None:
+        """Replace every slice the rows hold, in one commit.
+
+        A table partitioned by slice columns has only the partitions of those slices read and rewritten.
+        """
+        current, aligned = self.lake.read(table), in_a_slice(self.lake.align(table, rows), keys)
+        parts = self.lake.partition_columns(table)
+        if parts and set(parts) <= set(keys):
+            touched = current.join(aligned.select(*parts).distinct(), parts, "left_semi").select(*current.columns)
+            self.lake.overwrite_partitions(table, replace_slices(touched, aligned, keys), aligned=True, step=self.step)
+        else:
+            self.lake.rewrite(table, replace_slices(current, aligned, keys), self.step)
+
+    def add_versions(self, table: str, rows: DataFrame, keys: list[str], order_by: str) -> None:
+        """Add versions of keyed rows to a history table, in one commit; only months whose periods change are rewritten."""
+        versions = rows.withColumnRenamed(order_by, "valid_from")
+        if not self.lake.exists(table):
+            self.lake.create(table, with_periods(versions.distinct(), keys), partition_by=[PERIOD_MONTH])
+            return
+        current = self.lake.read(table)
+        versions = self.lake.align(table, versions).drop(*PERIOD_COLUMNS)
+        staged_path = f"{self.lake.location()}/_history_{uuid.uuid4().hex[:12]}"
+        merged = merge_versions(current, versions, keys)
+        merged.write.parquet(staged_path)
+        merged = self.lake.spark.read.schema(merged.schema).parquet(staged_path)
+        months = changed_months(merged)
+        if months:
+            others = current.where(in_months(months)).join(versions.select(*keys).distinct(), keys, "left_anti")
+            content = others.select(*current.columns).unionByName(merged.where(in_months(months)).drop("changed"))
+            self.lake.overwrite_partitions(table, content, aligned=True, step=self.step)
+        remove_own(self.lake.spark, staged_path)
+
     def upsert(self, table: str, winners: DataFrame, keys: list[str]) -> None:
         if not self.lake.exists(table):
             self.lake.create(table, winners)
@@ -283,6 +316,8 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
     keys = _key_fields(step)
     if mode == "upsert" and not keys:
         raise StepError("an upsert needs at least one key field")
+    if mode == "history" and not (keys and step.order_by and isinstance(target, LakeTarget)):
+        raise StepError("a history needs a key field, an order-by column and a Spark table")
     source = ctx.read_source(source_profile, step.query, step.fields)
     log.event(L.FETCHING.format(step=i))
 
@@ -310,6 +345,8 @@ def run_step(ctx: LoadContext, step: Step, log: ProcessLog) -> int:
             target.append(table, staged)
         elif mode == "replace_slice":
             target.replace_slice(table, predicate, staged)
+        elif mode == "history":
+            target.add_versions(table, _keyed(target, table, staged, keys), keys, step.order_by)
         else:
             _check_columns(target, table, staged, step.order_by)
             target.upsert(table, _winners(target, table, staged, keys, step.order_by), keys)
@@ -333,13 +370,18 @@ def _check_columns(target, table: str, staged: DataFrame, order_by: str | None)
         raise StepError(f"table {table} has no column(s) {unknown}")
 
 
-def _winners(target, table: str, staged: DataFrame, keys: list[str], order_by: str | None) -> DataFrame:
-    """One source row per key; NULL-key rows go to the target's reject table."""
+def _keyed(target, table: str, staged: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with a whole key; the others go to the target's reject table."""
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(f"`{k}`").isNull()
     target.reject(table, staged.filter(null_key))
-    keyed = staged.filter(~null_key)
+    return staged.filter(~null_key)
+
+
+def _winners(target, table: str, staged: DataFrame, keys: list[str], order_by: str | None) -> DataFrame:
+    """One source row per key; NULL-key rows go to the target's reject table."""
+    keyed = _keyed(target, table, staged, keys)
     if order_by:
         return latest_per_key(keyed, keys, order_by)
     repeated = keyed.groupBy(*keys).count().filter(F.col("count") > 1)

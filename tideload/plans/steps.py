@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideload.functions import jobspec as J
 from tideload.operators.mapping import Field, fields_from_specs
 
-MODES = ("append", "replace_slice", "upsert")
+MODES = ("append", "replace_slice", "upsert", "history")
 
 
 @dataclass
