@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 from pyspark.sql import functions as F
 
 from tideload.functions.jobspec import job_map
+from tideload.loads import streams as S
 from tideload.reports import messages as M
 
 CASES = [
@@ -19,7 +20,7 @@ CASES = [
     (M.profile_write_mode, M.PROFILE_WRITE_MODE_SQL),
     (M.json_to_table, M.JSON_TO_TABLE_SQL),
     (M.pending_steps, M.RESTART_PENDING_STEPS_SQL),
-    (M.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
+    (S.message_quarantine, M.MESSAGE_QUARANTINE_SQL),
     (M.target_table_resolution, M.TARGET_TABLE_RESOLUTION_SQL),
     (M.rows_written_per_target, M.ROWS_WRITTEN_PER_TARGET_SQL),
     (M.step_hook_order, M.STEP_HOOK_ORDER_SQL),
@@ -72,7 +73,7 @@ def test_quarantine_matches_plain_decoder(spark, scale):
         reason = P.reason(P.parse(value))
         if reason:
             want[key] = (msg_key, reason)
-    got = {(r.topic, r.partition, r.offset): (r.msg_key, r.reason) for r in M.message_quarantine(spark, data_dir(scale)).collect()}
+    got = {(r.topic, r.partition, r.offset): (r.msg_key, r.reason) for r in S.message_quarantine(spark, data_dir(scale)).collect()}
     assert got == want
 
 

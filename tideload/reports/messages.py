@@ -132,16 +132,6 @@ def rejected_messages(job_messages: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "msg_key", "reason")
 
 
-def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected job messages with their reason: bad_json, no_process_id, no_steps or bad_field_type.
-
-    They are appended to a reject table, whose content is returned.
-    """
-    lake = LakeCatalog(spark, new_namespace(spark, "message_quarantine"))
-    lake.append("rejected_messages", rejected_messages(read_table(spark, tables_dir, "job_messages")))
-    return lake.read("rejected_messages")
-
-
 def pending_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid steps of runnable job messages that the step ledger does not record as finished."""
     c = job_candidates(read_table(spark, tables_dir, "job_messages"))
