@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.texts import LOWER, no_documents, odd_documents
 from tideload.llm import collocations
@@ -47,6 +48,19 @@ def test_phrases_equal_plain_counts(spark, max_words):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, max_words, 4, 40)
 
 
+def test_blocks_are_recoded_one_at_a_time(spark):
+    docs = spark.createDataFrame([("en", "a b a c")] * 40, "lang string, text string").repartition(4)
+    blocks = collocations.word_blocks(docs, block_words=5).localCheckpoint()
+    entries = blocks.select("block", F.inline("words"))
+    ranks = spark.createDataFrame([("a", 7), ("c", 9)], "word string, id long")
+    units = collocations.recode(blocks, entries.join(ranks, "word"), collocations._word_keys)
+    # Lists of all blocks of a task would be held in its memory together.
+    assert "collect_list" not in units._jdf.queryExecution().toString()
+    rows = units.collect()
+    assert len(rows) == 40
+    assert all(r.ids == [7, 9] and np.frombuffer(r.codes, "<i4").tolist() == [0, -1, 0, 1, -1] for r in rows)
+
+
 def test_no_documents_have_no_phrases(spark):
     assert collocations.collocations(no_documents(spark)).count() == 0
 

@@ -136,20 +136,27 @@ def recode(blocks: DataFrame, found: DataFrame, keys_of: Callable[[np.ndarray, i
     A block's part of ``found`` is no longer than the block.
     """
 
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, codes, size, kept in zip(*batch.columns):
-                ids, keys = (kept.values.field(i).to_numpy() for i in (0, 1))
-                at_places = keys_of(np.frombuffer(codes.as_buffer(), "<i4"), size.as_py())
-                order = np.argsort(keys)
-                place = np.minimum(np.searchsorted(keys, at_places, sorter=order), len(keys) - 1)
-                new = np.where(keys[order[place]] == at_places, order[place], _NO_WORD).astype("<i4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()]), pa.array([new.tobytes()]), pa.array([ids])], names=["block", "codes", "ids"])
+    schema = pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("ids", pa.list_(pa.int64()))])
+
+    def renumber(kept: pa.Table, blocks: pa.Table) -> pa.Table:
+        if not kept.num_rows:
+            return schema.empty_table()
+        ids, keys = kept["id"].to_numpy(), kept["key"].to_numpy()
+        rising = np.argsort(ids)
+        ids, keys = ids[rising], keys[rising]
+        at_places = keys_of(np.frombuffer(blocks["codes"][0].as_buffer(), "<i4"), blocks["size"][0].as_py())
+        order = np.argsort(keys)
+        place = np.minimum(np.searchsorted(keys, at_places, sorter=order), len(keys) - 1)
+        new = np.where(keys[order[place]] == at_places, order[place], _NO_WORD).astype("<i4")
+        listed = pa.ListArray.from_arrays([0, len(ids)], pa.array(ids))
+        return pa.Table.from_arrays([pa.array([blocks["block"][0].as_py()]), pa.array([new.tobytes()]), listed], schema=schema)
 
-    kept = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("id", "key"))).alias("kept"))
     size = F.size("ids") if "ids" in blocks.columns else F.lit(0)
-    return blocks.select("block", "codes", size.alias("size")).join(kept, "block").mapInArrow(
+    # Groups are sorted, which can spill, and come one at a time: a task holds one block, however many it gets.
+    # Both sides stem from the blocks, so one gets a column of its own by a new alias.
+    kept = found.select(F.col("block").alias("block"), "key", "id")
+    return kept.groupBy("block").cogroup(
+        blocks.select("block", "codes", size.alias("size")).groupBy("block")).applyInArrow(
         renumber, "block long, codes binary, ids array<long>")
 
 
