@@ -1,6 +1,8 @@
 """Options of a load job: declared types, field lists run by the source database, a log in a database, restarts."""
 
 import datetime as dt
+
+import pytest
 import uuid
 
 from tests.test_edge_cases import ctx
@@ -12,6 +14,7 @@ from tideload.plans.runner import LakeTarget, run_job_text, run_step
 from tideload.plans.steps import Step, job_text
 from tideload.sinks.jdbc import JdbcTarget
 from tideload.sources.jdbc import mapped_query
+from tideload.streaming.loader import TriggeredLoader
 
 
 def derby(name):
@@ -101,3 +104,25 @@ def test_batches_are_appended_once_in_order(spark, ctx):
     assert sorted(r.v for r in ctx.lake.read("all_batches").collect()) == ["a", "a", "b", "n"]
     ledger = ctx.lake.read("step_ledger").orderBy("offset").collect()
     assert [(r.process_id, r.rows_written) for r in ledger] == [("batch-NULL", 1), ("batch-1", 2), ("batch-2", 1)]
+
+
+def test_batches_are_added_to_one_version_and_found_again_without_their_record(spark, ctx, monkeypatch):
+    batches = [(None if i % 20 == 0 else i % 20, i) for i in range(200)]
+    spark.createDataFrame(batches, "batch int, v int").createOrReplaceTempView("twenty_batches")
+
+    def die(step, rows):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        # The loader dies after a write, before the step is recorded.
+        patch.setattr(TriggeredLoader, "_record", lambda *a: die)
+        with pytest.raises(KeyboardInterrupt):
+            append_batches(ctx, "twenty_batches", "batch", "twenty")
+    assert {r.batch for r in ctx.lake.read("twenty").collect()} == {None}
+    ctx.targets.clear()
+    append_batches(ctx, "twenty_batches", "batch", "twenty")
+    versions = spark.sql(f"SHOW TABLES IN `{ctx.lake.database}` LIKE 'twenty__v*'").count()
+    assert versions == 1
+    assert ctx.lake.read("step_ledger").where("rows_written = 10").select("offset").distinct().count() == 20
+    ctx.lake.append("twenty", spark.createDataFrame([(99, 200)], "batch int, v int"))
+    assert sorted(r.v for r in ctx.lake.read("twenty").collect()) == list(range(201))
