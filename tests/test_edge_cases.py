@@ -277,6 +277,19 @@ def test_odd_job_texts_have_defined_results(spark):
     assert steps == {"repeated": {"x": "2"}, "huge": {}, "nested": {"x-parameter-y": "3"}}
 
 
+def test_a_job_is_parsed_once_however_often_it_is_used(spark, tmp_path):
+    from tideload.functions.jobspec import rejection_reason, with_job
+
+    spark.createDataFrame([('{"process_id":"1"}',)], "value string").write.parquet(str(tmp_path / "jobs"))
+    jobs = with_job(spark.read.parquet(str(tmp_path / "jobs")))
+
+    def parsers(rows):
+        # Only the parser of whole jobs has this option.
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("allowSingleQuotes")
+
+    assert parsers(jobs.where(rejection_reason(F.col("job")).isNull())) == parsers(jobs) > 0
+
+
 def test_upsert_sql_of_each_database_family():
     from tideload.sinks.jdbc import upsert_statements
 
