@@ -78,3 +78,29 @@ def test_tiles_count_every_pair(pairs, side):
     keys, times = collocations.count_cells(left, right, 41, side)
     assert dict(zip(keys.tolist(), times.tolist())) == Counter(a * 41 + b for a, b in pairs)
     assert len(set(keys.tolist())) == len(keys)
+
+
+def test_blocks_are_recoded_once_however_long_their_phrases(spark, monkeypatch):
+    calls, recode = [], collocations.recode
+    monkeypatch.setattr(collocations, "recode", lambda *args: calls.append(args) or recode(*args))
+    docs = spark.createDataFrame([("en", "a b c d")] * 10, "lang string, text string")
+    tables, _ = collocations.frequent_phrases(docs, max_words=4)
+    assert [sorted(" ".join(r.words) for r in t.collect()) for t in tables] == [
+        ["a", "b", "c", "d"], ["a b", "b c", "c d"], ["a b c", "b c d"], ["a b c d"]]
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("size", [5, 1 << 40])
+def test_runs_are_counted_for_any_number_of_codes(size):
+    codes = np.array([0, 1, 2, -1, 0, 1, 2, 4, -1, 3], "<i4")
+    parts, times = collocations.count_runs(codes, size, 3)
+    assert dict(zip(zip(*(part.tolist() for part in parts)), times.tolist())) == {(0, 1, 2): 2, (1, 2, 4): 1}
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_counts_add_up_where_different_phrases_share_a_number(monkeypatch, alike):
+    if alike:
+        monkeypatch.setattr(collocations, "_mixed", lambda words: np.zeros(words.shape[1], np.uint64))
+    words = np.array([[1, 2, 1, 2, 1], [5, 5, 5, 5, 6]])
+    found, times = collocations.add_equal(words, np.array([1, 10, 100, 1000, 10000]))
+    assert dict(zip(zip(*found.tolist()), times.tolist())) == {(1, 5): 101, (2, 5): 1010, (1, 6): 10000}

@@ -1,19 +1,18 @@
 """Mine phrases whose words stand together more often than their counts suggest.
 
-Documents become blocks of word codes.  A block's dictionary is joined with the vocabulary, so its
-codes follow the words' frequency ranks, however large the vocabulary is.  Pairs of neighbours are
-cells of a matrix over those ranks: busy tiles are counted in dense arrays, the others as sorted
-coordinates.  Frequent pairs are then ranked as words were, and their neighbours are longer phrases.
+Documents become blocks of word codes.  A block's dictionary is joined with the vocabulary, however
+large that is, so its codes follow the words' frequency ranks and rare words drop out.  Each block then
+counts its phrases of every length in arrays, and one aggregation adds up the counts of all blocks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,40 +21,42 @@ from tideload.llm.lookup import join_counted
 from tideload.llm.staging import staged
 
 _UPPER = bytes(range(65, 91))
-#: Lower case, and every mark that ends a piece as a full stop.
-_SPELLING = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + _UPPER, b"." * 9 + _UPPER.lower())
+#: Lower case, every mark that ends a piece as a full stop, and tabs as spaces.
+_SPELLING = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t" + _UPPER, b"." * 9 + b" " + _UPPER.lower())
 _NO_WORD = -1
 
-_WORD = pa.struct([("key", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-
 
 class _Block:
-    """Codes of the words of some documents, in order, and the dictionary behind them."""
+    """The words of some documents, and their codes in order."""
 
     def __init__(self) -> None:
-        code = count()
-        self.words: defaultdict[str, defaultdict[bytes, int]] = defaultdict(
-            lambda: defaultdict(code.__next__, {b".": _NO_WORD}))
-        self.codes: list[np.ndarray] = []
+        self.texts: defaultdict[str, list[bytes]] = defaultdict(list)
         self.size = 0
 
     def add(self, lang: str, text: str) -> None:
-        words = text.encode().translate(_SPELLING).replace(b".", b" . ").split()
-        words.append(b".")
-        self.codes.append(np.array(list(map(self.words[lang].__getitem__, words)), "<i4"))
-        self.size += len(words)
+        words = (text + ".").encode().translate(_SPELLING).replace(b".", b" . ")
+        self.texts[lang].append(words)
+        self.size += words.count(b" ")
 
     def row(self, number: int) -> pa.RecordBatch:
-        codes = np.concatenate(self.codes)
-        times = np.bincount(codes[codes != _NO_WORD])
-        entries = [{"key": code, "lang": lang, "word": word.decode(), "n": int(times[code])}
-                   for lang, words in self.words.items() for word, code in words.items() if code != _NO_WORD]
+        codes, entries, known = [], [], 0
+        for lang, texts in self.texts.items():
+            # The full stop in front gets the first code, and goes again.
+            text = pa.array([b". " + b"".join(texts).rstrip()], pa.large_binary()).cast(pa.large_string())
+            words = pc.ascii_split_whitespace(text).values.dictionary_encode()
+            places = words.indices.to_numpy()[1:]
+            times = np.bincount(places, minlength=len(words.dictionary))[1:]
+            codes.append(np.where(places == 0, _NO_WORD, places + (known - 1)).astype("<i4"))
+            entries.append(pa.StructArray.from_arrays(
+                [pa.array(np.arange(known, known + len(times))), pa.repeat(lang, len(times)),
+                 words.dictionary[1:].cast(pa.string()), pa.array(times)], names=["key", "lang", "word", "n"]))
+            known += len(times)
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([codes.tobytes()]), pa.array([entries], pa.list_(_WORD))],
-            names=["block", "codes", "words"])
+            [pa.array([number]), pa.array([np.concatenate(codes).tobytes()]),
+             pa.ListArray.from_arrays([0, known], pa.concat_arrays(entries))], names=["block", "codes", "words"])
 
 
-def word_blocks(docs: DataFrame, block_words: int = 1 << 20) -> DataFrame:
+def word_blocks(docs: DataFrame, block_words: int = 1 << 21) -> DataFrame:
     """Blocks of about ``block_words`` words: ``codes``, and ``words`` with each code's language, word and count."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,64 +76,103 @@ def word_blocks(docs: DataFrame, block_words: int = 1 << 20) -> DataFrame:
 
 
 def count_cells(left: np.ndarray, right: np.ndarray, size: int, side: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of codes below ``size``, as ``left * size + right``, and how often each occurs.
+    """Distinct pairs as ``left * size + right``, where ``right`` is below ``size``, and how often each occurs.
 
-    Tiles of ``side`` by ``side`` cells with many pairs are counted cell by cell, all others by sorting.
+    Pairs of two codes below ``side``, the most frequent ones, are counted cell by cell, all others by sorting.
+    """
+    side = min(side, size)
+    busy = (left < side) & (right < side)
+    cells = np.bincount(left[busy] * side + right[busy])
+    dense = np.flatnonzero(cells)
+    found, n = np.unique(left[~busy] * size + right[~busy], return_counts=True)
+    return np.concatenate([dense // max(side, 1) * size + dense % max(side, 1), found]), np.concatenate([cells[dense], n])
+
+
+def count_runs(codes: np.ndarray, size: int, n_words: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct runs of ``n_words`` known codes below ``size``: the codes at each place of a run, and how often it occurs."""
+    places = max(len(codes) - n_words + 1, 0)
+    parts = [codes[k:k + places].astype(np.int64) for k in range(n_words)]
+    known = np.all([part != _NO_WORD for part in parts], axis=0)
+    parts = [part[known] for part in parts]
+    if size ** n_words >= 1 << 63:
+        found, times = np.unique(np.stack(parts), axis=1, return_counts=True)
+        return list(found), times
+    head = parts[0]
+    for part in parts[1:-1]:
+        head = head * size + part
+    keys, times = count_cells(head, parts[-1], size)
+    return [keys // max(size, 1) ** k % max(size, 1) for k in reversed(range(n_words))], times
+
+
+def _mixed(words: np.ndarray) -> np.ndarray:
+    """A number for each column of ids, the same for equal columns and rarely for others."""
+    mixed = np.zeros(words.shape[1], np.uint64)
+    for ids in words.astype(np.uint64):
+        mixed = (mixed ^ ids) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def add_equal(words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct columns of ids, and the sum of the times of each."""
+    mixed = _mixed(words)
+    order = np.argsort(mixed)
+    mixed, ordered = mixed[order], words[:, order]
+    differs = np.any(ordered[:, 1:] != ordered[:, :-1], axis=0)
+    if np.any(differs & (mixed[1:] == mixed[:-1])):
+        # Different phrases share a number, so equal ones may stand apart.
+        order = np.lexsort(words)
+        ordered = words[:, order]
+        differs = np.any(ordered[:, 1:] != ordered[:, :-1], axis=0)
+    first = np.flatnonzero(np.append(True, differs))
+    return ordered[:, first], np.add.reduceat(times[order], first)
+
+
+def count_phrases(units: DataFrame, max_words: int, min_count: int, shares: int) -> DataFrame:
+    """Phrases of 2 to ``max_words`` known words found ``min_count`` times: ``id``, the list of their words' ids, and ``n``.
+
+    Each block's distinct phrases are dealt into ``shares``, where the counts of all blocks are added up.
+    With as many shares as blocks, a share holds about as many phrases as a block, however many there are.
     """
-    if not len(left):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    across = -(-size // side)
-    tile = left // side * across + right // side
-    held = np.bincount(tile) if across < 2048 else np.zeros(0, np.int64)
-    dense = np.flatnonzero(held * 16 >= side * side)
-    keys, times = [], []
-    for t in dense:
-        inside = tile == t
-        row, column = t // across * side, t % across * side
-        cells = np.bincount((left[inside] - row) * side + right[inside] - column)
-        found = np.flatnonzero(cells)
-        keys.append((found // side + row) * size + found % side + column)
-        times.append(cells[found])
-    rest = ~np.isin(tile, dense)
-    found, n = np.unique(left[rest] * size + right[rest], return_counts=True)
-    return np.concatenate([*keys, found]), np.concatenate([*times, n])
-
-
-def _neighbours(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes and right neighbours at each place but the last, and where both are known."""
-    left, right = codes[:-1].astype(np.int64), codes[1:].astype(np.int64)
-    return left, right, (left != _NO_WORD) & (right != _NO_WORD)
-
-
-def count_neighbours(units: DataFrame) -> DataFrame:
-    """For each block its distinct pairs of neighbours: ``block, key, left, right, n``; the key is the block's own."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, codes, ids in zip(*batch.columns):
+            for codes, ids in zip(*batch.columns):
                 ids = ids.values.to_numpy()
-                left, right, known = _neighbours(np.frombuffer(codes.as_buffer(), "<i4"))
-                keys, times = count_cells(left[known], right[known], len(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), block.as_py())), pa.array(keys), pa.array(ids[keys // max(len(ids), 1)]),
-                     pa.array(ids[keys % max(len(ids), 1)]), pa.array(times)], names=["block", "key", "left", "right", "n"])
-
-    return units.select("block", "codes", "ids").mapInArrow(pairs, "block long, key long, left long, right long, n long")
-
-
-def _word_keys(codes: np.ndarray, size: int) -> np.ndarray:
+                for n_words in range(2, max_words + 1):
+                    parts, times = count_runs(np.frombuffer(codes.as_buffer(), "<i4"), len(ids), n_words)
+                    counted = np.stack([*(ids[part] for part in parts), times])
+                    share = (_mixed(counted[:-1]) % np.uint64(shares)).astype(np.min_scalar_type(shares))
+                    counted = counted[:, np.argsort(share, kind="stable")]
+                    ends = np.cumsum(np.bincount(share, minlength=shares))
+                    held = np.flatnonzero(np.diff(ends, prepend=0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(held), n_words)), pa.array(held),
+                         pa.array([counted[:, ends[k - 1] if k else 0:ends[k]].tobytes() for k in held], pa.binary())],
+                        names=["n_words", "share", "counted"])
+
+    def add(share: pa.Table) -> pa.Table:
+        n_words = share["n_words"][0].as_py()
+        counted = np.concatenate(
+            [np.frombuffer(part.as_buffer(), np.int64).reshape(n_words + 1, -1) for part in share["counted"]], axis=1)
+        words, times = add_equal(counted[:-1], counted[-1])
+        words, times = words[:, times >= min_count], times[times >= min_count]
+        ids = pa.ListArray.from_arrays(np.arange(len(times) + 1, dtype=np.int32) * n_words, words.T.ravel())
+        return pa.table({"id": ids, "n": times})
+
+    return units.select("codes", "ids").mapInArrow(deal, "n_words long, share long, counted binary").groupBy(
+        "n_words", "share").applyInArrow(add, "id array<long>, n long")
+
+
+def _word_keys(codes: np.ndarray) -> np.ndarray:
     return codes.astype(np.int64)
 
 
-def _pair_keys(codes: np.ndarray, size: int) -> np.ndarray:
-    left, right, known = _neighbours(codes)
-    return np.where(known, left * size + right, _NO_WORD)
-
-
-def recode(blocks: DataFrame, found: DataFrame, keys_of: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+def recode(blocks: DataFrame, found: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Blocks of frequent units: ``codes``, and ``ids`` with each code's global id, rising.
 
-    ``found`` holds ``block, key, id`` of the units that stay; ``keys_of`` gives the key at each place.
+    ``found`` holds ``block, key, id`` of the units that stay; ``keys_of`` gives the key at each place, no
+    greater than a few times the block's words.
     A block's part of ``found`` is no longer than the block.
     """
 
@@ -144,60 +184,56 @@ def recode(blocks: DataFrame, found: DataFrame, keys_of: Callable[[np.ndarray, i
         ids, keys = kept["id"].to_numpy(), kept["key"].to_numpy()
         rising = np.argsort(ids)
         ids, keys = ids[rising], keys[rising]
-        at_places = keys_of(np.frombuffer(blocks["codes"][0].as_buffer(), "<i4"), blocks["size"][0].as_py())
-        order = np.argsort(keys)
-        place = np.minimum(np.searchsorted(keys, at_places, sorter=order), len(keys) - 1)
-        new = np.where(keys[order[place]] == at_places, order[place], _NO_WORD).astype("<i4")
+        at_places = keys_of(np.frombuffer(blocks["codes"][0].as_buffer(), "<i4"))
+        # The last place stays free: a missing word has the key -1.
+        code_of = np.full(max(keys.max(), at_places.max()) + 2, _NO_WORD, "<i4")
+        code_of[keys] = np.arange(len(keys))
+        new = code_of[at_places]
         listed = pa.ListArray.from_arrays([0, len(ids)], pa.array(ids))
         return pa.Table.from_arrays([pa.array([blocks["block"][0].as_py()]), pa.array([new.tobytes()]), listed], schema=schema)
 
-    size = F.size("ids") if "ids" in blocks.columns else F.lit(0)
     # Groups are sorted, which can spill, and come one at a time: a task holds one block, however many it gets.
     # Both sides stem from the blocks, so one gets a column of its own by a new alias.
     kept = found.select(F.col("block").alias("block"), "key", "id")
     return kept.groupBy("block").cogroup(
-        blocks.select("block", "codes", size.alias("size")).groupBy("block")).applyInArrow(
+        blocks.select("block", "codes").groupBy("block")).applyInArrow(
         renumber, "block long, codes binary, ids array<long>")
 
 
-def _ranked(counts: DataFrame, label: str) -> DataFrame:
-    """Add ids that rise as ``n`` falls; they have gaps."""
-    return staged(counts.orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id()), label)
-
-
 def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> tuple[list[DataFrame], DataFrame]:
     """Tables of all phrases of 1 to ``max_words`` words found ``min_count`` times, and each language's words.
 
-    A phrase has an ``id``, ``lang``, ``words``, ``n``, the ids of its ``left`` and ``right`` parts of one
-    word less, and how often its beginnings (``heads``) and ends (``tails``) of 1, 2, ... words occur.
+    A phrase has an ``id``, the list of its words' ids, ``lang``, ``words``, ``n``, the ids of its ``left`` and
+    ``right`` parts of one word less, and how often its beginnings (``heads``) and ends (``tails``) of 1, 2, ... words occur.
     """
     blocks = staged(word_blocks(docs), "word-blocks")
     entries = blocks.select("block", F.inline("words"))
-    counts = staged(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = staged(entries.groupBy("word", "lang").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("lang_words"))
-    words = _ranked(counts.where(F.col("n") >= min_count), "frequent-words")
-    found = entries.select("block", "key", "lang", "word").join(words.select("lang", "word", "id"), ["lang", "word"])
-    units = staged(recode(blocks, found, _word_keys), "word-units")
-    tables = [words.select("id", "lang", F.array("word").alias("words"), "n", F.array("n").alias("heads"),
-                           F.array("n").alias("tails"), F.lit(None).cast("long").alias("left"),
-                           F.lit(None).cast("long").alias("right"))]
-    while len(tables) < max_words:
-        pairs = count_neighbours(units)
-        ranked = _ranked(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "frequent-pairs")
-        if len(tables) + 1 < max_words:
-            found = pairs.select("block", "key", "left", "right").join(ranked.select("left", "right", "id"), ["left", "right"])
-            units = staged(recode(units, found, _pair_keys), "pair-units")
-        tables.append(staged(_with_parts(ranked, tables[-1]), "phrases"))
+    # Ids rise as counts fall; they have gaps.
+    words = staged(counts.where(F.col("n") >= min_count).orderBy(F.desc("n")).withColumn(
+        "id", F.monotonically_increasing_id()), "frequent-words")
+    # Each task gets its share of the vocabulary, which is much smaller than that of the blocks' dictionaries.
+    found = entries.select("block", "key", "lang", "word").join(
+        words.select("word", "lang", "id").hint("shuffle_hash"), ["word", "lang"])
+    units = recode(blocks, found, _word_keys)
+    frequent = staged(count_phrases(units, max_words, min_count, max(blocks.count(), 1)), "frequent-phrases")
+    tables = [words.select(F.array("id").alias("id"), "lang", F.array("word").alias("words"), "n", F.array("n").alias("heads"),
+                           F.array("n").alias("tails"))]
+    for n_words in range(2, max_words + 1):
+        same_length = frequent.where(F.size("id") == n_words).select(
+            "id", "n", F.slice("id", 1, n_words - 1).alias("left"), F.slice("id", 2, n_words - 1).alias("right"))
+        tables.append(staged(_with_parts(same_length, tables[-1]), "phrases"))
     return tables, totals
 
 
-def _with_parts(ranked: DataFrame, shorter: DataFrame) -> DataFrame:
+def _with_parts(phrases: DataFrame, shorter: DataFrame) -> DataFrame:
     """Phrases with language, words and part counts, from those of their left and right parts."""
-    # A part in a thousandth of all phrases' places is rare; ids rise as counts fall, so the first ones are the busiest.
+    # At most a thousand parts can each stand in a thousandth of all places.
     busy = F.col("part_n") >= F.lit(shorter.agg(F.sum("n")).first()[0] or 0) / 1000
     left = shorter.select(F.col("id").alias("left"), "lang", "words", "heads", F.col("n").alias("part_n"))
     right = shorter.select(F.col("id").alias("right"), F.element_at("words", -1).alias("last"), "tails", F.col("n").alias("part_n"))
-    named = staged(join_counted(ranked, left, "left", busy).drop("part_n"), "phrase-heads")
+    named = staged(join_counted(phrases, left, "left", busy).drop("part_n"), "phrase-heads")
     return join_counted(named, right, "right", busy).select(
         "id", "lang", F.concat("words", F.array("last")).alias("words"), "n", F.concat("heads", F.array("n")).alias("heads"),
         F.concat("tails", F.array("n")).alias("tails"), "left", "right")
